@@ -54,3 +54,24 @@ def drop_seen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
     hash; the seen set is shuffled by hash like the articles, so neither
     side has to fit in memory)."""
     return firsts.join(seen.select("title_md5"), "title_md5", "left_anti")
+
+
+def incremental_run(spark, firsts: DataFrame, seen: DataFrame, state_dir: str) -> DataFrame:
+    """One incremental dedup run against a seen set kept under ``state_dir``.
+
+    Every run writes its new first arrivals as ``state_dir/run=<id>``; the
+    seen set is the given ``seen`` table plus all committed runs.  Because
+    the output rows are exactly the new hashes, a single write commits the
+    output and the seen-set update together, and a rerun after a stop finds
+    every earlier hash already recorded."""
+    import uuid
+
+    from newsflow.sources import fs
+
+    seen_all = seen.select("title_md5")
+    if fs.has_data(spark, state_dir):
+        seen_all = seen_all.unionByName(spark.read.parquet(state_dir).select("title_md5"))
+    new = drop_seen(firsts, seen_all)
+    target = f"{state_dir.rstrip('/')}/run={uuid.uuid4().hex}"
+    new.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(new.schema).parquet(target)

@@ -36,3 +36,33 @@ def decode_parsed(messages: DataFrame) -> DataFrame:
 
 def with_title_md5(df: DataFrame) -> DataFrame:
     return df.withColumn("title_md5", title_md5(F.col("title")))
+
+
+def to_messages(articles: DataFrame, key: str, offset_col: str = "seq",
+                ts_col: str = "fetched_at", fields=None) -> DataFrame:
+    """Articles as topic messages: a constant UTF-8 key and a JSON value
+    that keeps null fields."""
+    from newsflow.functions.jsoncodec import encode_json
+    from newsflow.schemas import ARTICLE_FIELDS
+    fields = fields or ARTICLE_FIELDS
+    return articles.select(
+        F.col(offset_col).alias("msg_offset"), F.lit(key).alias("msg_key"),
+        encode_json(F.struct(*[F.col(c) for c in fields])).alias("value"),
+        F.col(ts_col).alias("ingest_ts"))
+
+
+def publish(messages: DataFrame, topic_dir: str, batch_id) -> str:
+    """Write one batch of messages into a topic folder.
+
+    Each batch lands in its own ``batch=<id>`` folder and a replay of the
+    same batch id overwrites it, so re-running a publish adds no copies.
+    Readers take the whole folder and keep one row per offset."""
+    target = f"{topic_dir.rstrip('/')}/batch={batch_id}"
+    messages.write.mode("overwrite").parquet(target)
+    return target
+
+
+def read_topic(spark, topic_dir: str) -> DataFrame:
+    """All messages of a topic folder (every published batch)."""
+    from newsflow.schemas import TOPIC_MESSAGE
+    return spark.read.schema(TOPIC_MESSAGE).parquet(topic_dir).select(*TOPIC_MESSAGE.fieldNames())
