@@ -50,3 +50,12 @@ def raw_topic_publish(spark: SparkSession, base_dir: str, topic_dir: str | None
     topics.publish(messages, topic_dir, batch_id)
     return (topics.distinct_messages(topics.read_topic(spark, topic_dir))
             .select(F.col("msg_offset").alias("seq"), F.col("msg_key").alias("key"), "value"))
+
+
+# DuckDB statement of the same result, over the tables as views.
+FEED_UNION_SQL = """
+    SELECT response_id, CAST(pos - 1 AS INTEGER) AS pos, publisher_id, fetched_at, a.title AS title, a.url AS url
+    FROM (SELECT response_id, publisher_id, fetched_at,
+                 unnest(articles) AS a, generate_subscripts(articles, 1) AS pos
+          FROM feed_responses WHERE status = 'ok')
+"""

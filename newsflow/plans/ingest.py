@@ -113,3 +113,31 @@ def distinct_titles_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct exact titles."""
     titles = raw_messages(spark, base_dir).where(F.col("title").isNotNull())
     return sketches.distinct_estimate(titles, "title")
+
+
+# DuckDB statements of the same results, over the tables as views.
+_DECODED_RAW_SQL = """
+    SELECT msg_offset, ingest_ts, value,
+           CASE WHEN json_valid(value) THEN json_extract_string(value, '$.title') END AS title
+    FROM (SELECT DISTINCT msg_offset, value, ingest_ts FROM raw_news)
+    WHERE (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+"""
+
+DEDUP_TITLES_SQL = f"""
+    SELECT md5(title) AS title_md5, title, min(msg_offset) AS msg_offset,
+           arg_min(ingest_ts, msg_offset) AS ingest_ts
+    FROM ({_DECODED_RAW_SQL}) WHERE title IS NOT NULL GROUP BY title
+"""
+
+DEDUP_INCREMENTAL_SQL = f"""
+    SELECT * FROM ({DEDUP_TITLES_SQL}) WHERE title_md5 NOT IN (SELECT title_md5 FROM title_seen)
+"""
+
+TITLE_FINGERPRINT_SQL = """
+    SELECT msg_offset,
+           CASE WHEN (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+                THEN json_extract_string(value, '$.title') END AS title,
+           md5(CASE WHEN (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+                THEN json_extract_string(value, '$.title') END) AS title_md5
+    FROM (SELECT DISTINCT msg_offset, value FROM raw_news)
+"""

@@ -154,3 +154,15 @@ def backfill_labels(spark: SparkSession, base_dir: str, store_dir: str | None =
     out = article_store.read(spark, store_dir)
     flags = store.select("article_id", F.col("label").isNull().alias("predicted"))
     return out.join(flags, "article_id").select("article_id", "label", "predicted")
+
+
+# DuckDB statements of the same results, over the tables as views.
+FILL_MISSING_SQL = """
+    SELECT row_id, CASE WHEN text IS NULL OR text = '' THEN ' ' ELSE text END AS text, label
+    FROM training_rows WHERE label IS NOT NULL
+"""
+
+LABEL_NAMES_SQL = """
+    SELECT r.row_id, r.label AS label_id, t.label AS label
+    FROM training_rows r LEFT JOIN topics t ON r.label = t.label_id
+"""

@@ -201,3 +201,53 @@ def store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     from newsflow.plans.common import parsed_messages
     msgs = parsed_messages(spark, base_dir).where(F.col("decoded") & F.col("title").isNotNull())
     return article_store.merge(news_store(spark, base_dir), store_rows(msgs))
+
+
+# DuckDB statements of the same results, over the tables as views.
+ARTICLE_PROJECT_SQL = """
+    SELECT article_id, title, source.name AS source_name, publishedAt, description, url FROM news_store
+"""
+
+NEWS_LISTING_SQL = """
+    SELECT article_id, title, source.name AS source_name, publishedAt, description, url
+    FROM news_store
+    WHERE published_date > (SELECT max(published_date) FROM news_store) - INTERVAL 3 DAY
+    ORDER BY publishedAt DESC, article_id LIMIT 15
+"""
+
+RECENT_ARTICLES_SQL = """
+    SELECT article_id, published_date, publishedAt FROM news_store
+    WHERE published_date > (SELECT max(published_date) FROM news_store) - INTERVAL 3 DAY
+"""
+
+NEWS_PAGE_SQL = """
+    SELECT row_number() OVER (ORDER BY publishedAt DESC NULLS LAST, article_id) AS position,
+           article_id, title, source.name AS source_name, publishedAt, description, url
+    FROM news_store ORDER BY position LIMIT 15
+"""
+
+ARTICLE_TEXT_SQL = "SELECT article_id, array_to_string(content, '') AS text FROM news_store"
+
+TERM_COUNTS_SQL = """
+    SELECT article_id, t.term AS term, count(*) AS tf
+    FROM news_store, unnest(regexp_extract_all(lower(array_to_string(content, '')), '[\\p{L}\\p{N}_]{2,}')) AS t(term)
+    GROUP BY article_id, t.term
+"""
+
+DATE_CUTOFF_SQL = """
+    SELECT as_of, CAST(h AS INTEGER) AS hours, CAST(as_of - CAST(floor(h / 24) AS INTEGER) AS DATE) AS cutoff,
+           strftime(as_of - CAST(floor(h / 24) AS INTEGER), '%Y-%m-%d') AS cutoff_text
+    FROM (SELECT DISTINCT published_date AS as_of FROM news_store WHERE published_date IS NOT NULL),
+         range(0, 201) AS r(h)
+"""
+
+SEEN_SET_REBUILD_SQL = """
+    SELECT title_md5 FROM title_seen
+    UNION SELECT md5(title) FROM news_store WHERE title IS NOT NULL
+"""
+
+STORE_SCAN_SQL = """
+    SELECT * FROM news_store WHERE source.id = 'reuters'
+      AND published_date BETWEEN (SELECT min(published_date) FROM news_store)
+                             AND (SELECT max(published_date) FROM news_store)
+"""

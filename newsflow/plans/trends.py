@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsflow.operators import dedup, sketches, trends
 from newsflow.plans.common import latest_ingest_micros, parsed_messages
+from newsflow.plans.sql_shared import TOKENS_SQL
 
 
 def _window_end(spark, base_dir, window_end):
@@ -97,3 +98,35 @@ def approx_hot_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heavy-hitter words of the whole topic from a mergeable bounded-memory
     summary."""
     return sketches.heavy_hitters(trends.words(parsed_messages(spark, base_dir)).select("word"))
+
+
+# DuckDB statements of the same results, over the tables as views.
+
+WORD_COUNTS_SQL = f"SELECT word, count(*) AS count FROM ({TOKENS_SQL}) GROUP BY word"
+
+_WINDOW_END_SQL = """(SELECT make_timestamp(CAST((floor(epoch_us(max(ingest_ts)) / 6000000) + 1) * 6000000 AS BIGINT))
+                     FROM parsed_news)"""
+
+HOT_WORDS_SQL = f"""
+    WITH e AS (SELECT {_WINDOW_END_SQL} AS window_end),
+    c AS (SELECT word, count(*) AS count FROM ({TOKENS_SQL}) t, e
+          WHERE t.ingest_ts >= e.window_end - INTERVAL 900 SECOND AND t.ingest_ts < e.window_end
+          GROUP BY word),
+    r AS (SELECT row_number() OVER (ORDER BY count DESC, word) AS rank, word, count FROM c)
+    SELECT CAST(rank AS INTEGER) AS rank, word, count FROM r WHERE rank BETWEEN 11 AND 50
+"""
+
+TRAILING_HOT_WORDS_SQL = f"""
+    WITH e AS (SELECT {_WINDOW_END_SQL} AS window_end),
+    firsts AS (SELECT min(msg_offset) AS msg_offset
+               FROM (SELECT DISTINCT msg_offset, value FROM parsed_news)
+               WHERE (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+                 AND json_extract_string(value, '$.title') IS NOT NULL
+               GROUP BY json_extract_string(value, '$.title')),
+    c AS (SELECT word, count(*) AS count FROM ({TOKENS_SQL}) t, e
+          WHERE t.msg_offset IN (SELECT msg_offset FROM firsts)
+            AND t.ingest_ts >= e.window_end - INTERVAL 900 SECOND AND t.ingest_ts < e.window_end
+          GROUP BY word),
+    r AS (SELECT row_number() OVER (ORDER BY count DESC, word) AS rank, word, count FROM c)
+    SELECT CAST(rank AS INTEGER) AS rank, word, count FROM r WHERE rank BETWEEN 11 AND 50
+"""

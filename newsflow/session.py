@@ -11,7 +11,7 @@ UTC = "UTC"
 
 
 def build_session(master: str | None = None, app_name: str = "newsflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     All times are UTC; adaptive query execution coalesces small shuffles and
@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "newsflow",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     use_utc(spark)
     return spark
