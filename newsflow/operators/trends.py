@@ -129,3 +129,62 @@ def batch_text(decoded: DataFrame, batch_seconds: int = 1) -> DataFrame:
     glued = F.sort_array(F.collect_list(F.struct("msg_offset", "text")))
     return (msgs.groupBy("batch_start").agg(glued.alias("_m"))
             .select("batch_start", F.array_join(F.col("_m.text"), "").alias("text")))
+
+
+_DAY_US = 86_400 * 1_000_000
+
+
+def content_segments(panes: DataFrame, window_seconds: int = WINDOW_SECONDS,
+                     slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """``(seg_start, seg_end)`` in epoch microseconds: runs of consecutive
+    window ends over which the set of non-empty panes in the window stays
+    the same.
+
+    A pane ``p`` enters the windows at end ``p + slide`` and leaves at end
+    ``p + window + slide``; between two such breakpoints every window holds
+    the same panes, so it has the same counts.  The next breakpoint is found
+    per day with a window function, and across day ends from a table with
+    one row per day."""
+    step = slide_seconds * 1_000_000
+    span = window_seconds * 1_000_000
+    p = panes.select(F.unix_micros("pane_start").alias("p")).distinct()
+    bps = (p.select((F.col("p") + step).alias("b"))
+           .unionByName(p.select((F.col("p") + span + step).alias("b"))).distinct()
+           .withColumn("day", F.floor(F.col("b") / _DAY_US)))
+    in_day = bps.withColumn("next", F.lead("b").over(Window.partitionBy("day").orderBy("b")))
+    firsts = bps.groupBy("day").agg(F.min("b").alias("first"))
+    # one row per day with data: small, ordered in one task
+    next_day = firsts.select("day", F.lead("first").over(Window.orderBy("day")).alias("next_first"))
+    segs = (in_day.join(F.broadcast(next_day), "day")
+            .select(F.col("b").alias("seg_start"), F.coalesce("next", "next_first").alias("seg_end")))
+    return segs.where(F.col("seg_end").isNotNull())
+
+
+def segment_counts(panes: DataFrame, segments: DataFrame, window_seconds: int = WINDOW_SECONDS,
+                   slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """``(seg_start, seg_end, word, count)``: the word counts of the windows
+    of each segment (those of its first window end).  Panes meet the
+    segments that start within ``[p + slide, p + window]`` through a join on
+    a 900 s time bucket, so each pane visits at most two buckets."""
+    step = slide_seconds * 1_000_000
+    span = window_seconds * 1_000_000
+    seg = segments.withColumn("bucket", F.floor(F.col("seg_start") / span))
+    pc = panes.withColumn("p", F.unix_micros("pane_start"))
+    pc = pc.withColumn("bucket", F.explode(F.array_distinct(F.array(
+        F.floor((F.col("p") + step) / span), F.floor((F.col("p") + span) / span)))))
+    joined = pc.join(seg, "bucket").where(
+        (F.col("seg_start") >= F.col("p") + step) & (F.col("seg_start") <= F.col("p") + span))
+    return joined.groupBy("seg_start", "seg_end", "word").agg(F.sum("count").alias("count"))
+
+
+def ranks_per_segment_window(seg_counts: DataFrame, skip: int = SKIP, take: int = TAKE,
+                             slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Ranks ``skip + 1`` .. ``skip + take`` of every window, ranked once per
+    segment and repeated for each window end the segment covers."""
+    w = Window.partitionBy("seg_start").orderBy(F.desc("count"), F.asc("word"))
+    ranked = (seg_counts.withColumn("rank", F.row_number().over(w).cast("int"))
+              .where((F.col("rank") > skip) & (F.col("rank") <= skip + take)))
+    step = slide_seconds * 1_000_000
+    ends = F.sequence(F.col("seg_start"), F.col("seg_end") - step, F.lit(step))
+    expanded = ranked.select(F.explode(ends).alias("_end"), "rank", "word", "count")
+    return expanded.select(F.timestamp_micros("_end").alias("window_end"), "rank", "word", "count")
