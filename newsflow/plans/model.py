@@ -166,3 +166,28 @@ LABEL_NAMES_SQL = """
     SELECT r.row_id, r.label AS label_id, t.label AS label
     FROM training_rows r LEFT JOIN topics t ON r.label = t.label_id
 """
+
+
+def grid_search(spark: SparkSession, base_dir: str, grid=None, model_dir: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of every (k, depth, trees) setting on the
+    training share; the best is refitted and saved under ``model_dir``."""
+    from newsflow.operators import grid as grid_ops
+    train, _ = training.split(prepared_rows(spark, base_dir), SPLIT_SEED)
+    model_dir = model_dir or scratch_path(spark, "topic-model-best")
+    results, _ = grid_ops.grid_search(train, grid or grid_ops.DEFAULT_GRID, model_dir=model_dir)
+    return results
+
+
+def topic_model_training(spark: SparkSession, base_dir: str, grid=None, model_dir: str | None = None) -> DataFrame:
+    """Grid-searched model trained on the training share, scored on the
+    held-out fifth and saved: sizes, accuracy and the majority share."""
+    from newsflow.operators import grid as grid_ops
+    train, held = training.split(prepared_rows(spark, base_dir), SPLIT_SEED)
+    model_dir = model_dir or scratch_path(spark, "topic-model")
+    _, model = grid_ops.grid_search(train.cache(), grid or grid_ops.DEFAULT_GRID, model_dir=model_dir)
+    pred = model.predict(held).join(held.select("row_id", "label"), "row_id")
+    n_test = held.count()
+    majority = held.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+    return spark.createDataFrame([(train.count(), n_test, float(acc), float(majority) / n_test if n_test else 0.0)],
+                                 "n_train bigint, n_test bigint, accuracy double, majority_share double")
