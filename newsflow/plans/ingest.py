@@ -11,7 +11,7 @@ from newsflow.operators import dedup, extract, pages, sketches, validate
 from newsflow.plans.common import raw_messages
 from newsflow.session import scratch_path
 from newsflow.sources.tables import read_table
-from newsflow.sources.topics import distinct_messages
+from newsflow.sources.topics import decode_raw, distinct_messages
 
 
 def title_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,9 +20,16 @@ def title_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
         "msg_offset", "title", title_md5(F.col("title")).alias("title_md5"))
 
 
+def _raw_with_copies(spark, base_dir):
+    """The raw topic decoded without first dropping repeated offsets: for
+    first-arrival and distinct-count results copies change nothing, so the
+    shuffle on the offset is skipped."""
+    return decode_raw(read_table(spark, base_dir, "raw_news"))
+
+
 def dedup_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first arrival of every exact title on the raw topic."""
-    return dedup.dedup_titles(raw_messages(spark, base_dir))
+    return dedup.dedup_titles(_raw_with_copies(spark, base_dir))
 
 
 def dedup_title_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,7 +44,7 @@ def dedup_incremental(spark: SparkSession, base_dir: str, state_dir: str | None
     ``state_dir``: the output rows *are* the new hashes, so one write commits
     both, and a rerun finds every hash already seen."""
     state_dir = state_dir or scratch_path(spark, "dedup-incremental")
-    return dedup.incremental_run(spark, dedup.dedup_titles(raw_messages(spark, base_dir)),
+    return dedup.incremental_run(spark, dedup.dedup_titles(_raw_with_copies(spark, base_dir)),
                                  read_table(spark, base_dir, "title_seen"), state_dir)
 
 
@@ -111,7 +118,7 @@ def schema_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_titles_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct exact titles."""
-    titles = raw_messages(spark, base_dir).where(F.col("title").isNotNull())
+    titles = _raw_with_copies(spark, base_dir).where(F.col("title").isNotNull())
     return sketches.distinct_estimate(titles, "title")
 
 

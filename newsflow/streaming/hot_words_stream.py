@@ -42,18 +42,24 @@ def update_snapshot(spark: SparkSession, panes_dir: str, snapshot_dir: str, mark
         prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("end_hi")).first()[0]
     end_lo = prev if prev is not None else None
     lower = (end_lo if end_lo is not None else (panes.agg(F.min(F.unix_micros("pane_start"))).first()[0]))
-    recent = panes.where(F.unix_micros("pane_start") >= F.lit(lower - _SPAN))
-    windows = trends.sliding_counts(recent.select("pane_start", "word", "count"))
-    windows = windows.where(F.unix_micros("window_end") <= F.lit(end_hi))
-    if end_lo is not None:
-        windows = windows.where(F.unix_micros("window_end") > F.lit(end_lo))
-    sizes = windows.groupBy("window_end").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > trends.SKIP)
-    best = sizes.agg(F.max("window_end")).first()[0]
+    recent = panes.where(F.unix_micros("pane_start") >= F.lit(lower - _SPAN)).select(
+        "pane_start", "word", "count").cache()
+    segments = trends.content_segments(recent)
+    counts = trends.segment_counts(recent, segments)
+    # the last window end of each segment inside (end_lo, end_hi]
+    last_end = F.least(F.col("seg_end") - _STEP, F.lit(end_hi))
+    first_end = F.col("seg_start") if end_lo is None else F.greatest(F.col("seg_start"), F.lit(end_lo + _STEP))
+    sizes = (counts.groupBy("seg_start", "seg_end").agg(F.count(F.lit(1)).alias("n"))
+             .where((F.col("n") > trends.SKIP) & (last_end >= first_end))
+             .select("seg_start", last_end.alias("end")))
+    best = sizes.orderBy(F.desc("end")).limit(1).collect()
     write_batch(spark.createDataFrame([(end_hi,)], "end_hi long"), marks_dir, batch_id)
-    if best is None:
+    recent.unpersist()
+    if not best:
         return
-    ranked = trends.ranks_between(windows.where(F.col("window_end") == F.lit(best)).select("word", "count"))
-    series = trends.as_series(ranked.withColumn("window_end", F.lit(best)))
+    seg_start, end = best[0]["seg_start"], best[0]["end"]
+    ranked = trends.ranks_between(counts.where(F.col("seg_start") == F.lit(seg_start)).select("word", "count"))
+    series = trends.as_series(ranked.withColumn("window_end", F.timestamp_micros(F.lit(end))))
     series.write.mode("overwrite").parquet(snapshot_dir)
 
 
