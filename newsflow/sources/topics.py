@@ -16,9 +16,11 @@ PARAGRAPHS = T.ArrayType(T.StringType())
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``msg_offset``.  A hash aggregate on the offset; copies
-    collapse in the map-side partial aggregation, before any shuffle."""
-    return messages.dropDuplicates(["msg_offset"])
+    """One row per ``msg_offset``.  Rows that share an offset are exact
+    copies, so a plain ``distinct`` keeps one: a hash aggregate keyed by the
+    whole row (no sort), and copies collapse in the map-side partial
+    aggregation before any shuffle."""
+    return messages.distinct()
 
 
 def decode_raw(messages: DataFrame) -> DataFrame:
