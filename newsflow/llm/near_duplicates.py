@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from newsflow.llm.components import connected_components
+from newsflow.llm.membership import possibly_among
 from newsflow.llm.staging import written
 from newsflow.llm.words import WordHashes, scrambled, window_hashes
 from newsflow.session import ship_package
@@ -98,14 +99,17 @@ def similar_links(docs: DataFrame, unique: DataFrame, width: int, percent: int)
             .select("doc_id", "n_shingles", F.xxhash64("i", "j", "left", "right").alias("key")))
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("meets_at"), F.count(F.lit(1)).alias("_n"))
               .where("_n > 1").drop("_n"))
-    members = written(keys.join(shared, "key").select("meets_at", "doc_id", "n_shingles").distinct(), "near-members")
+    shared = written(shared, "near-keys")
+    members = written(keys.where(possibly_among(shared, "key")("key")).join(shared, "key")
+                      .select("meets_at", "doc_id", "n_shingles").distinct(), "near-members")
     blocks = members.groupBy("meets_at").agg(F.ceil(F.sum("n_shingles") / _BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     cells = (members.join(blocks, "meets_at").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .groupBy("doc_id").agg(F.collect_list(F.struct(
                  "meets_at", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))).alias("cells")))
-    return (docs.select("doc_id", "text").join(cells, "doc_id")
+    return (docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+            .where(possibly_among(members, "doc_id")("doc_id")).join(cells, "doc_id")
             .select("doc_id", "cells", shingles("text").alias("shingles"))
             .select("doc_id", "shingles", F.inline("cells"))
             .groupBy("meets_at", "low", "high").applyInArrow(linked, "a long, b long"))
