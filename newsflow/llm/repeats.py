@@ -11,6 +11,9 @@ many times the corpus, so it takes two steps:
 2. Windows whose gram occurs in two documents or more are extended to their full
    length, and only those are compared again.
 
+A text that equals an earlier one as a whole is settled by its own hash and
+takes no part in either step.
+
 Documents are handled in chunks of neighbouring ids.  A chunk sends each
 distinct hash once, whatever number of its documents hold it, in sorted arrays
 by range of hashes; what comes back is one bit for each.  So a passage that a
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -115,12 +119,12 @@ def _by_range(keys: np.ndarray, bits: int) -> Iterable[tuple[int, slice]]:
     return [(int(parts[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:])]
 
 
-def _answers(keys: np.ndarray, mail: pa.Table, bits: int) -> np.ndarray:
-    """The bits that came back for sorted ``keys``."""
+def _answers(keys: np.ndarray, mail: pa.Table, bits: int, first_part: int = 0) -> np.ndarray:
+    """The bits that came back for sorted ``keys``, whose ranges are numbered from ``first_part``."""
     flags = np.zeros(len(keys), bool)
     answer = dict(zip(mail["part"].to_pylist(), mail["shared"]))
     for part, held in _by_range(keys, bits):
-        flags[held] = _bits(answer[part], held.stop - held.start)
+        flags[held] = _bits(answer[first_part + part], held.stop - held.start)
     return flags
 
 
@@ -142,20 +146,25 @@ def windows_seen_earlier(docs: DataFrame, items: Callable[[], Callable[[bytes],
     cuts = texts.agg(F.percentile_approx("doc_id", [i / chunks for i in range(chunks)], 20 * chunks)).first()[0]
     starts = np.unique(np.array(cuts or [0], np.int64))
     bits = max(math.ceil(math.log2(max(size / _RANGE, 1))), 4)
+    whole_texts = 1 << bits  # ranges of hashes of whole texts are numbered from here
 
     @arrow_udf("int")
     def chunk_of(ids: pa.Array) -> pa.Array:
         return pa.array(np.maximum(np.searchsorted(starts, ids.to_numpy(), side="right") - 1, 0).astype(np.int32))
 
-    def documents(chunk: pa.Table) -> list[tuple[int, bytes]]:
+    def documents(chunk: pa.Table) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+        """Ids in order, texts, the texts' hashes, and which texts an earlier document of this chunk equals."""
         order = np.argsort(chunk["doc_id"].to_numpy(), kind="stable")
-        ids, held = chunk["doc_id"].to_pylist(), chunk["text"]
-        return [(ids[i], held[i].as_py()) for i in order.tolist()]
-
-    def grams_of(chunk: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
-        """Per document its grams and the chosen positions; then the chunk's distinct keys, and which each position has."""
+        ids, column = chunk["doc_id"].to_numpy()[order], chunk["text"]
+        held = [column[i].as_py() for i in order.tolist()]
+        hashes = np.array([int.from_bytes(blake2b(text, digest_size=8).digest()) for text in held], np.uint64)
+        first = np.unique(hashes, return_index=True, return_inverse=True)
+        return ids, held, hashes, ids[first[1]][first[2]] < ids
+
+    def grams_of(held: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
+        """Per text its grams and the chosen positions; then the distinct keys of all, and which each position has."""
         hashed = items()
-        grams = [half_grams(hashed(text), length) for _, text in documents(chunk)]
+        grams = [half_grams(hashed(text), length) for text in held]
         places = [chosen(g, length) for g in grams]
         # 32 bits beside the range are enough to choose candidates: a false one is found out in the second step
         cut = np.uint64(32 - bits)
@@ -163,16 +172,21 @@ def windows_seen_earlier(docs: DataFrame, items: Callable[[], Callable[[bytes],
         return grams, places, *np.unique(keys, return_inverse=True)
 
     def offer_grams(key: tuple, chunk: pa.Table) -> pa.Table:
-        _, places, distinct, which = grams_of(chunk)
+        _, held, hashes, copied = documents(chunk)
+        _, places, distinct, which = grams_of([text for text, copy in zip(held, copied) if not copy])
         owner = np.repeat(np.arange(len(places)), [len(at) for at in places])
         first = np.full(len(distinct), len(owner))
         np.minimum.at(first, which, owner)
         several = np.zeros(len(distinct), bool)
         several[which[owner != first[which]]] = True
-        return _mail((key[0].as_py(), part, (distinct[held] >> np.uint64(32 - bits)).astype("<u4").tobytes(),
-                      np.packbits(several[held]).tobytes()) for part, held in _by_range(distinct, bits))
+        number, whole = key[0].as_py(), np.unique(hashes)
+        return _mail([*((number, part, (distinct[r] >> np.uint64(32 - bits)).astype("<u4").tobytes(),
+                         np.packbits(several[r]).tobytes()) for part, r in _by_range(distinct, bits)),
+                      *((number, whole_texts + part, _packed(whole[r]), None) for part, r in _by_range(whole, bits))])
 
     def compare_grams(mail: pa.Table) -> pa.Table:
+        if mail["part"][0].as_py() >= whole_texts:
+            return compare_windows(mail)
         keys = [np.frombuffer(p.as_buffer(), "<u4") for p in mail["payload"]]
         several = np.concatenate([_bits(s, len(k)) for s, k in zip(mail["shared"], keys)])
         _, which, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
@@ -183,12 +197,17 @@ def windows_seen_earlier(docs: DataFrame, items: Callable[[], Callable[[bytes],
                      for chunk, part, flags in zip(mail["chunk"].to_pylist(), mail["part"].to_pylist(), answer))
 
     def offer_windows(key: tuple, chunk: pa.Table, mail: pa.Table) -> pa.Table:
-        grams, places, distinct, which = grams_of(chunk)
+        _, held, hashes, copied = documents(chunk)
+        grams, places, distinct, which = grams_of([text for text, copy in zip(held, copied) if not copy])
         single = np.split(~_answers(distinct, mail, bits)[which], np.cumsum([len(at) for at in places])[:-1])
-        candidates = [candidates_among(g, length, at[alone]) for g, at, alone in zip(grams, places, single)]
+        whole, of_text = np.unique(hashes, return_inverse=True)
+        seen = _answers(whole, mail, bits, whole_texts)[of_text]
+        rest = [(g, at[alone]) for g, at, alone, copy in zip(grams, places, single, seen[~copied]) if not copy]
+        candidates = [candidates_among(g, length, alone) for g, alone in rest]
         distinct = np.unique(np.concatenate(
-            [extended(g, length, np.flatnonzero(c)) for g, c in zip(grams, candidates)]))
-        number, note = key[0].as_py(), np.packbits(np.concatenate(candidates)).tobytes()
+            [np.empty(0, np.uint64), *(extended(g, length, np.flatnonzero(c)) for (g, _), c in zip(rest, candidates))]))
+        number = key[0].as_py()
+        note = np.packbits(copied | seen).tobytes() + np.packbits(np.concatenate([np.empty(0, bool), *candidates])).tobytes()
         return _mail([(number, -1 - number, note, None),
                       *((number, part, _packed(distinct[held]), None) for part, held in _by_range(distinct, bits))])
 
@@ -205,27 +224,29 @@ def windows_seen_earlier(docs: DataFrame, items: Callable[[], Callable[[bytes],
                      for chunk, part, flags in zip(mail["chunk"].to_pylist(), mail["part"].to_pylist(), answer))
 
     def conclude(chunk: pa.Table, mail: pa.Table) -> pa.Table:
-        hashed, texts_here = items(), documents(chunk)
+        hashed, (ids, held, _, _) = items(), documents(chunk)
         note = next(p for part, p in zip(mail["part"].to_pylist(), mail["payload"]) if part < 0)
-        candidates = np.unpackbits(np.frombuffer(note.as_buffer(), np.uint8))
-        found, done = [], 0
-        for _, text in texts_here:
+        marks = np.unpackbits(np.frombuffer(note.as_buffer(), np.uint8)).astype(bool)
+        copied, candidates = marks[:len(ids)], marks[-(-len(ids) // 8) * 8:]
+        starts, keys, done = [], [], 0
+        for text, copy in zip(held, copied):
             grams = half_grams(hashed(text), length)
             count = max(len(grams) - length + half(length), 0)
-            at = np.flatnonzero(candidates[done:done + count])
-            found.append((at, extended(grams, length, at)))
-            done += count
-        distinct, which = np.unique(np.concatenate([k for _, k in found]), return_inverse=True)
+            if copy:
+                starts.append(np.arange(count))
+                keys.append(np.empty(0, np.uint64))
+            else:
+                starts.append(np.flatnonzero(candidates[done:done + count]))
+                keys.append(extended(grams, length, starts[-1]))
+                done += count
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
         earlier = _answers(distinct, mail, bits)
-        ids = np.array([i for i, _ in texts_here], np.int64)
-        owner = np.repeat(ids, [len(at) for at, _ in found])
-        first = np.full(len(distinct), np.iinfo(np.int64).max)
+        owner = np.repeat(ids, [len(k) for k in keys])
+        first = np.full(len(distinct), _LAST)
         np.minimum.at(first, which, owner)
-        repeated = earlier[which] | (first[which] < owner)
-        rows, done = [], 0
-        for (doc_id, text), (at, _) in zip(texts_here, found):
-            rows.append((doc_id, *finish(text, at[repeated[done:done + len(at)]])))
-            done += len(at)
+        repeated = np.split(earlier[which] | (first[which] < owner), np.cumsum([len(k) for k in keys])[:-1])
+        rows = [(doc_id, *finish(text, at if copy else at[again]))
+                for doc_id, text, at, copy, again in zip(ids.tolist(), held, starts, copied, repeated)]
         return pa.table([pa.array(column, t) for column, t in zip(zip(*rows), arrow_types)], names=arrow_names)
 
     result = StructType.fromDDL(f"doc_id long, {schema}")
