@@ -42,8 +42,8 @@ def shingle_set(text: bytes, width: int, hashes: WordHashes) -> np.ndarray:
 def half_keys(shingles: np.ndarray) -> np.ndarray:
     """The two collections of half keys, one after the other."""
     lowest = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 1 << 16):
-        part = scrambled(np.multiply.outer(_MULTIPLIERS, shingles[start:start + (1 << 16)]))
+    for start in range(0, len(shingles), 1 << 12):
+        part = scrambled(np.multiply.outer(_MULTIPLIERS, shingles[start:start + (1 << 12)]))
         lowest = np.minimum(lowest, part.min(1))
     pairs = lowest.reshape(-1, _ROWS)
     return scrambled(pairs[:, 0] * np.uint64(3) + pairs[:, 1])
@@ -131,11 +131,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for texts in batches:
-            sets = [shingle_set(t.as_py(), width, hashes) for t in texts.cast(pa.binary())]
+            sizes, contents, halves = [], [], []
+            for text in texts.cast(pa.binary()):
+                shingles = shingle_set(text.as_py(), width, hashes)
+                sizes.append(len(shingles))
+                contents.append(blake2b(shingles, digest_size=16).digest())
+                halves.append(half_keys(shingles).view(np.int64))
             yield pa.StructArray.from_arrays(
-                [pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array([half_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                [pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(halves, pa.list_(pa.int64()))],
                 names=["n_shingles", "content", "halves"])
 
     columns = [c for c in docs.columns if c not in ("text", "n_shingles", "component_id", "kept")]

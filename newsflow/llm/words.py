@@ -29,7 +29,7 @@ class WordHashes(dict):
     The memory is emptied when it holds ``limit`` words; results do not depend on it.
     """
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
