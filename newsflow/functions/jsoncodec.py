@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F, types as T
 
-from newsflow.schemas import RAW_ARTICLE, PARSED_ARTICLE, SOURCE
+from newsflow.schemas import PARSED_ARTICLE, RAW_ARTICLE
 
 
 def is_complete_object(value: Column) -> Column:
     """True when ``value`` is exactly one complete JSON object.
 
     ``json_object_keys`` is null for truncated text, arrays, scalars and
-    ``null``; the suffix test rejects trailing text after the object.
+    ``null``.  It ignores what follows the object, so the value must also be
+    the single element of an array built around it, and it allows single
+    quotes, which the stricter variant parser does not.
     """
-    return (F.json_object_keys(value).isNotNull()
-            & F.coalesce(value.rlike(r"\}\s*$"), F.lit(False)))
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return (F.json_object_keys(value).isNotNull() & F.coalesce(alone, F.lit(False))
+            & F.try_parse_json(value).isNotNull())
 
 
 def decode_article(value: Column, content_type: T.DataType = T.StringType()) -> Column:
@@ -46,5 +49,3 @@ def encode_json(struct_col: Column) -> Column:
     """Encode a struct as a JSON object that keeps null fields as ``null``."""
     return F.to_json(struct_col, {"ignoreNullFields": "false"})
 
-
-SOURCE_TYPE = SOURCE

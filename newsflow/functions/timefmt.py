@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 # The wire form of publishedAt: date, 'T', time, optional fraction, then a
 # zone of Z, +hh:mm, -hh:mm, +hhmm or -hhmm.
-PUBLISHED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+PUBLISHED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def parse_published_at(raw: Column) -> Column:

@@ -27,9 +27,6 @@ from newsflow.schemas import RECOMMENDATION
 C = 1.0 + math.log(1.5)
 C2 = C * C
 TOP = 5
-# Seed term tables up to this many rows are broadcast to the candidates;
-# larger seed sets are joined with a shuffle on the term.
-BROADCAST_SEED_TERMS = 2_000_000
 
 
 def recent(store: DataFrame, as_of, days: int) -> DataFrame:
@@ -59,17 +56,14 @@ def top_k(scores: DataFrame, k: int = TOP) -> DataFrame:
             .select("seed_id", "rank", "article_id", "similarity"))
 
 
-def positive_scores(seed_articles: DataFrame, candidates: DataFrame,
-                    broadcast_seeds: bool | None = None) -> DataFrame:
+def positive_scores(seed_articles: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(seed_id, article_id, similarity)`` for the pairs that share at
     least one term, which are exactly the pairs with a positive score."""
     seed_tf = term_counts(seed_articles)
     cand_tf = term_counts(candidates)
     s = seed_tf.select(F.col("article_id").alias("seed_id"), "term", F.col("tf").alias("tf_s"))
     a = cand_tf.select("article_id", "term", F.col("tf").alias("tf_a"))
-    if broadcast_seeds is None:
-        broadcast_seeds = s.count() <= BROADCAST_SEED_TERMS
-    sums = (a.join(F.broadcast(s) if broadcast_seeds else s, "term")
+    sums = (a.join(s, "term")
             .groupBy("seed_id", "article_id").agg(
                 F.sum(F.col("tf_s") * F.col("tf_a")).alias("dot"),
                 F.sum(F.col("tf_s") * F.col("tf_s")).alias("sa"),
@@ -82,8 +76,7 @@ def positive_scores(seed_articles: DataFrame, candidates: DataFrame,
     return scored.select("seed_id", "article_id", (F.col("dot") / denom).cast("double").alias("similarity"))
 
 
-def recommend(store: DataFrame, seeds: DataFrame, as_of, days: int = 2, k: int = TOP,
-              broadcast_seeds: bool | None = None) -> DataFrame:
+def recommend(store: DataFrame, seeds: DataFrame, as_of, days: int = 2, k: int = TOP) -> DataFrame:
     """Top-``k`` recommendations for every seed (``seeds`` has an
     ``article_id`` column) among the articles published after ``as_of -
     days``.
@@ -95,7 +88,7 @@ def recommend(store: DataFrame, seeds: DataFrame, as_of, days: int = 2, k: int =
     """
     seed_articles = store.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
     candidates = recent(store, as_of, days).select("article_id", "content")
-    positives = positive_scores(seed_articles, candidates, broadcast_seeds)
+    positives = positive_scores(seed_articles, candidates)
     lowest_ids = candidates.select("article_id").orderBy("article_id").limit(2 * k)
     seed_ids = seed_articles.select(F.col("article_id").alias("seed_id"))
     # at most 2k rows on the broadcast side, whatever the data size
@@ -105,14 +98,10 @@ def recommend(store: DataFrame, seeds: DataFrame, as_of, days: int = 2, k: int =
     return top_k(positives.unionByName(zeros), k)
 
 
-def candidate_pairs(seed_articles: DataFrame, candidates: DataFrame,
-                    max_broadcast_seeds: int = 100_000) -> DataFrame:
+def candidate_pairs(seed_articles: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every (seed, recent candidate) pair, for reports that list all pairs.
-    The seed ids are broadcast when there are at most ``max_broadcast_seeds``
-    of them; the output is as large as the pair set by definition."""
+    The output is as large as the pair set by definition."""
     seeds = seed_articles.select(F.col("article_id").alias("seed_id"))
-    if seeds.count() <= max_broadcast_seeds:
-        seeds = F.broadcast(seeds)
     return candidates.select("article_id").join(seeds, how="cross")
 
 

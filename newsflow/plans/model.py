@@ -41,6 +41,7 @@ def training_csv_scan(spark: SparkSession, base_dir: str, csv_dir: str | None =
     csv_dir = csv_dir or scratch_path(spark, "training-csv")
     rows = read_table(spark, base_dir, "training_rows").select("row_id", "text", "label")
     (rows.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").option("nullValue", "").csv(csv_dir))
     return (spark.read.schema("row_id bigint, text string, label int")
             .option("header", "true").option("multiLine", "true").option("quote", '"')
@@ -70,7 +71,7 @@ def svd_features(spark: SparkSession, base_dir: str, k: int = tm.DEFAULT_K) -> D
     rows = prepared_rows(spark, base_dir).cache()
     n = rows.count()
     tf = tm.row_terms(rows).cache()
-    vocab = tm.vocabulary(tm.idf_table(tf, n), None).cache()
+    vocab = tm.vocabulary(tm.idf_table(tf, n)).cache()
     n_terms = vocab.count()
     sparse = tm.sparse_rows(tm.tfidf(tf, vocab)).cache()
     _, v = tm.fit_svd(sparse, n_terms, k)
@@ -80,8 +81,8 @@ def svd_features(spark: SparkSession, base_dir: str, k: int = tm.DEFAULT_K) -> D
             .select("row_id", F.coalesce("features", zeros).alias("features")))
 
 
-def fitted_model(spark: SparkSession, base_dir: str, k: int = tm.DEFAULT_K, depth: int = tm.DEFAULT_DEPTH,
-                 trees: int = tm.DEFAULT_TREES, seed: int = SPLIT_SEED):
+def fitted_model(spark: SparkSession, base_dir: str, k: int = 100, depth: int = 4, trees: int = 20,
+                 seed: int = SPLIT_SEED):
     """``(model, train, held_out)``, fitted once per application and input."""
     key = (spark.sparkContext.applicationId, base_dir, k, depth, trees, seed)
     if key not in _FITTED:
@@ -102,9 +103,10 @@ def train_topic_model(spark: SparkSession, base_dir: str, **params) -> DataFrame
     return _held_out_predictions(spark, base_dir, **params)
 
 
-def boosted_classifier(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+def boosted_classifier(spark: SparkSession, base_dir: str, k: int = tm.DEFAULT_K, depth: int = tm.DEFAULT_DEPTH,
+                       trees: int = tm.DEFAULT_TREES) -> DataFrame:
     """Held-out predictions of the boosted trees on the SVD features."""
-    return _held_out_predictions(spark, base_dir, **params)
+    return _held_out_predictions(spark, base_dir, k=k, depth=depth, trees=trees)
 
 
 def model_accuracy(spark: SparkSession, base_dir: str, **params) -> DataFrame:

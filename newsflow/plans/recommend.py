@@ -19,7 +19,7 @@ def _inputs(spark, base_dir, seeds, as_of):
         # default seeds: the articles a reader can open from the front page
         seeds = [r[0] for r in news_listing(spark, base_dir, as_of).select("article_id").collect()]
     seed_df = spark.createDataFrame([(s,) for s in sorted(set(seeds))], "article_id string")
-    seed_articles = store.join(F.broadcast(seed_df), "article_id", "left_semi")
+    seed_articles = store.join(seed_df, "article_id", "left_semi")
     return store, as_of, seed_df, seed_articles
 
 

@@ -163,12 +163,8 @@ def seen_set_rebuild(spark: SparkSession, base_dir: str, seen_dir: str | None =
 
 
 def store_create(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Create a store, fill it with the landed articles, and create it again:
-    the second create leaves every row in place."""
-    store_dir = store_dir or scratch_path(spark, "store")
-    article_store.create(spark, store_dir)
-    article_store.append(news_store(spark, base_dir), store_dir, "initial")
-    return article_store.create(spark, store_dir)
+    """Create an empty store unless there is one; return the rows it holds."""
+    return article_store.create(spark, store_dir or scratch_path(spark, "store"))
 
 
 def store_append(spark: SparkSession, base_dir: str, store_dir: str | None = None,

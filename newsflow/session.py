@@ -55,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         import tempfile
         root = os.path.join(tempfile.gettempdir(), "newsflow-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -30,18 +30,19 @@ def _state(spark, state_dir):
 
 
 def update_snapshot(spark: SparkSession, panes_dir: str, snapshot_dir: str, marks_dir: str,
-                    batch_id: int) -> None:
+                    batch_id: int, newest: int) -> None:
+    """``newest`` is the latest arrival of the batch in microseconds, of messages without words too."""
     panes = spark.read.parquet(panes_dir).where(F.col("batch_id") <= batch_id)
-    newest = panes.agg(F.max(F.unix_micros("pane_start"))).first()[0]
-    if newest is None:
-        return
-    end_hi = (newest // _STEP + 1) * _STEP
     marks = _state(spark, marks_dir)
     prev = None
     if marks is not None:
         prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("end_hi")).first()[0]
+    end_hi = max((newest // _STEP + 1) * _STEP, prev or 0)
     end_lo = prev if prev is not None else None
     lower = (end_lo if end_lo is not None else (panes.agg(F.min(F.unix_micros("pane_start"))).first()[0]))
+    if lower is None:  # no words so far
+        write_batch(spark.createDataFrame([(end_hi,)], "end_hi long"), marks_dir, batch_id)
+        return
     recent = panes.where(F.unix_micros("pane_start") >= F.lit(lower - _SPAN)).select(
         "pane_start", "word", "count").cache()
     segments = trends.content_segments(recent)
@@ -66,10 +67,13 @@ def update_snapshot(spark: SparkSession, panes_dir: str, snapshot_dir: str, mark
 def run(spark: SparkSession, topic_path: str, panes_dir: str, snapshot_dir: str, marks_dir: str,
         checkpoint_dir: str, trigger: str = "1 second") -> None:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+        if newest is None:
+            return
         msgs = decode_parsed(distinct_messages(batch))
         counts = trends.pane_counts(trends.words(msgs, keep=("ingest_ts",)))
         write_batch(counts, panes_dir, batch_id)
-        update_snapshot(batch.sparkSession, panes_dir, snapshot_dir, marks_dir, batch_id)
+        update_snapshot(batch.sparkSession, panes_dir, snapshot_dir, marks_dir, batch_id, newest)
 
     drain(read_topic_stream(spark, topic_path).dropDuplicates(["msg_offset"]).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
 

@@ -14,13 +14,12 @@ reason; ``label`` adds the topic predicted by a model loaded once per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from newsflow.functions.hashing import title_md5
 from newsflow.operators import validate
 from newsflow.operators.articles import store_rows
-from newsflow.schemas import STORE_COLUMNS
-from newsflow.sources import fs
+from newsflow.schemas import STORE_COLUMNS, STORED_ARTICLE
 from newsflow.sources.topics import decode_parsed, distinct_messages
 from newsflow.streaming.dedup_stream import write_batch
 from newsflow.streaming.runner import drain, read_topic_stream
@@ -44,7 +43,10 @@ def write_changes(rows: DataFrame, store_dir: str, batch_id: int) -> None:
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current store: for every article id, the row of its newest
     message (a partial/final ``max_by`` aggregate)."""
-    changes = spark.read.option("basePath", store_dir).parquet(store_dir)
+    # declared, as a store without any row has no file to take it from
+    schema = T.StructType([*STORED_ARTICLE.fields, T.StructField("msg_offset", T.LongType()),
+                           T.StructField("batch_id", T.LongType())])
+    changes = spark.read.schema(schema).option("basePath", store_dir).parquet(store_dir)
     fields = [c for c in STORE_COLUMNS if c != "article_id"]
     latest = changes.groupBy("article_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in fields]), F.col("msg_offset")).alias("r"))
@@ -80,6 +82,3 @@ def label(spark: SparkSession, topic_path: str, store_dir: str, checkpoint_dir:
 
     drain(read_topic_stream(spark, topic_path).dropDuplicates(["msg_offset"]).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
 
-
-def has_rows(spark: SparkSession, folder: str) -> bool:
-    return fs.has_data(spark, folder)
