@@ -92,9 +92,11 @@ def similar_links(docs: DataFrame, unique: DataFrame, width: int, percent: int)
         found = links_within(cell["doc_id"].to_numpy(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
+    # A document has HALVES ** 2 keys, so its small row is spread over many tasks before they are made.
+    tasks = max(4 * docs.sparkSession.sparkContext.defaultParallelism, unique.count() // 100_000)
     first = F.slice("halves", 1, HALVES)
     second = F.slice("halves", HALVES + 1, HALVES)
-    keys = (unique.select("doc_id", "n_shingles", second.alias("second"), F.posexplode(first).alias("i", "left"))
+    keys = (unique.repartition(tasks).select("doc_id", "n_shingles", second.alias("second"), F.posexplode(first).alias("i", "left"))
             .select("doc_id", "n_shingles", "i", "left", F.posexplode("second").alias("j", "right"))
             .select("doc_id", "n_shingles", F.xxhash64("i", "j", "left", "right").alias("key")))
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("meets_at"), F.count(F.lit(1)).alias("_n"))
