@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from newsflow.session import ship_package
+from newsflow.llm.staging import prepare_workers
+
 
 BUCKETS = 1024
 _SHIFT = np.uint32(32 - 10)
@@ -90,5 +91,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of every document; all other columns stay."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn(name, fingerprint(F.col(text)))

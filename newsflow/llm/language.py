@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from newsflow.session import ship_package
+from newsflow.llm.staging import prepare_workers
+
 
 UNDETERMINED = "und"
 #: Runs of letters.
@@ -28,7 +29,7 @@ _GRAMS = (5, 4, 3, 2, 1)
 #: Added to every count, so that no word rules a language out.
 _SMOOTHING = 0.5
 #: Unseen words whose judgement a worker remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -51,13 +52,17 @@ class _Scorer(dict):
     """Rows of log frequencies by word; unseen words get a row when they first occur."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__(model.index)
+        super().__init__()
         self.model = model
-        self.known = len(model.index)
+        self.free = len(model.index)  # the next row for an unseen word
         self.rows = np.concatenate([model.scores, np.zeros((_REMEMBERED, len(model.languages)), np.float32)])
 
     def __missing__(self, word: str) -> int:
-        row = len(self)
+        row = self.model.index.get(word)
+        if row is not None:
+            self[word] = row
+            return row
+        row, self.free = self.free, self.free + 1
         for n in _GRAMS:
             found = [self.model.index[g] for g in grams_of(word, n) if g in self.model.index]
             if found:
@@ -75,16 +80,16 @@ class _Scorer(dict):
         total = self.model.prior.copy()
         for start in range(0, len(words), _REMEMBERED // 3):
             part = words[start:start + _REMEMBERED // 3]
-            if len(self) + len(part) > self.known + _REMEMBERED:
+            if self.free + len(part) > len(self.rows):
                 self.clear()
-                self.update(self.model.index)
+                self.free = len(self.model.index)
             rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
             total += self.rows[rows].sum(0, dtype=np.float64)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 5_000, max_entries: int = 400_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 5_000, max_entries: int = 200_000) -> LanguageModel:
     """Count the words and n-grams of labelled texts.
 
     ``labelled`` has ``text`` and ``lang``; rows with a null in either are left
@@ -92,11 +97,12 @@ def fit_languages(labelled: DataFrame, per_language: int = 5_000, max_entries: i
     hash of the text, and the ``max_entries`` most frequent words and n-grams
     are kept, so the model's size does not depend on the corpus.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     usable = labelled.select("lang", "text").where("lang is not null and text is not null")
     sizes = usable.groupBy("lang").count()
     hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    chosen = usable.join(sizes, "lang").where(hashed < F.lit(float(per_language)) / F.col("count"))
+    # one row for each language, as many as the model has columns
+    chosen = usable.join(F.broadcast(sizes), "lang").where(hashed < F.lit(float(per_language)) / F.col("count"))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +150,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text if the model saw no labels.  Other columns stay.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @arrow_udf("struct<lang_pred:string,score:double>")

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from newsflow.llm.staging import prepare_workers
 from newsflow.llm.words import WordHashes, window_hashes
-from newsflow.session import ship_package
 
 _CONTINUES = re.compile(rb"[\x80-\xBF]")
 _SYMBOL = re.compile(rb"[#*$%&|<>]")
@@ -97,7 +97,7 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     words.  A document without words has lost nothing and is accepted here; a
     rule on length is the caller's.  Other columns stay.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = [*_COUNTS, "n_lost_words"]
 
     @arrow_udf(f"struct<{','.join(f'{name}:long' for name in fields)},clean_text:string>")

@@ -22,9 +22,8 @@ from pyspark.sql.functions import arrow_udf
 
 from newsflow.llm.components import connected_components
 from newsflow.llm.membership import possibly_among
-from newsflow.llm.staging import written
+from newsflow.llm.staging import prepare_workers, written
 from newsflow.llm.words import WordHashes, scrambled, window_hashes
-from newsflow.session import ship_package
 
 HALVES = 10
 _ROWS = 2  # MinHashes in a half key
@@ -127,7 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     documents.  A null or blank text has none and is linked with nothing, and
     so is a row without ``doc_id``.  Rows with equal ids count as one document.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @arrow_udf("struct<n_shingles:long,content:binary,halves:array<long>>")
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from newsflow.llm.cutting_stock import packing_plan
 from newsflow.llm.running import running_total
-from newsflow.llm.staging import written
-from newsflow.llm.tokens import encoder, read_tokenizer
-from newsflow.session import ship_package
+from newsflow.llm.staging import prepare_workers, written
+from newsflow.llm.tokens import Encoder, read_tokenizer
 
 #: Piece lengths are planned in steps of this many tokens.  Finer steps pad less and plan longer.
 STEP = 8
@@ -34,12 +33,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: in
     empty, and so has one piece that holds ``end_id`` alone.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     content = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
     end = np.array([end_id], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(content.value).ids
+        ids_of = Encoder(content.value).ids
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -33,8 +33,8 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsflow.llm.staging import prepare_workers
 from newsflow.llm.words import MIX, scrambled, window_hashes
-from newsflow.session import ship_package
 
 #: Text in a chunk, in bytes; a task holds one chunk and a few numbers for each of its items.
 CHUNK = 8 << 20
@@ -138,7 +138,7 @@ def windows_seen_earlier(docs: DataFrame, items: Callable[[], Callable[[bytes],
     positions of those windows, and returns the values of ``schema``, which
     follow ``doc_id`` in the result.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST)).cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     total, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()

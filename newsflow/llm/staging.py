@@ -1,10 +1,21 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""Preparing workers, and intermediate tables in the shared checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from newsflow.session import scratch_path
+from newsflow.session import scratch_path, ship_package
+
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Documents in one Arrow batch.  Texts are long rows, and each task holds a few batches at once.
+_DOCUMENTS = 2_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python workers and keep their batches small."""
+    ship_package(spark)
+    if int(spark.conf.get(_BATCH)) > _DOCUMENTS:
+        spark.conf.set(_BATCH, str(_DOCUMENTS))
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from newsflow.llm.staging import written
-from newsflow.llm.tokens import encoder, read_tokenizer
-from newsflow.session import ship_package
+from newsflow.llm.staging import prepare_workers, written
+from newsflow.llm.tokens import Encoder, read_tokenizer
 
 _SPLIT = pa.struct([("known", pa.int64()),
                     ("rest", pa.list_(pa.struct([("piece", pa.string()), ("times", pa.int64())])))])
@@ -36,11 +35,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, looked_up: int = 500_000, samp
     ``sample`` documents.  Which those are changes the speed, never a count.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     content = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_of = encoder(content.value).pieces
+        pieces_of = Encoder(content.value).pieces
         for batch in batches:
             found: Counter[str] = Counter()
             for text in batch.column(0):
@@ -49,8 +48,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, looked_up: int = 500_000, samp
                                               pa.array(list(found.values()), pa.int64())], names=["piece", "times"])
 
     @arrow_udf("long")
-    def n_tokens_of(pieces: pa.Array) -> pa.Array:
-        return pa.array(encoder(content.value).count_each(pieces.to_pylist()), pa.int64())
+    def n_tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        count_each = Encoder(content.value).count_each
+        for pieces in batches:
+            yield pa.array(count_each(pieces.to_pylist()), pa.int64())
 
     share = min(sample / max(docs.count(), 1), 1.0)
     common = (docs.select("text").where("text is not null").sample(share, seed=1)
@@ -61,19 +62,20 @@ def count_tokens(docs: DataFrame, tokenizer: str, looked_up: int = 500_000, samp
     known = spark.sparkContext.broadcast(dict(zip(common["piece"].to_pylist(), common["n"].to_pylist())))
 
     @arrow_udf("struct<known:long,rest:array<struct<piece:string,times:long>>>")
-    def split(texts: pa.Array) -> pa.Array:
-        pieces_of, tokens_of = encoder(content.value).pieces, known.value.get
-        rows = []
-        for text in texts:
-            pieces, total = pieces_of(text.as_py())
-            rest = []
-            for piece, tokens in zip(pieces, map(tokens_of, pieces)):
-                if tokens is None:
-                    rest.append(piece)
-                else:
-                    total += tokens
-            rows.append({"known": total, "rest": [{"piece": p, "times": n} for p, n in Counter(rest).items()]})
-        return pa.array(rows, _SPLIT)
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces_of, tokens_of = Encoder(content.value).pieces, known.value.get
+        for texts in batches:
+            rows = []
+            for text in texts:
+                pieces, total = pieces_of(text.as_py())
+                rest = []
+                for piece, tokens in zip(pieces, map(tokens_of, pieces)):
+                    if tokens is None:
+                        rest.append(piece)
+                    else:
+                        total += tokens
+                rows.append({"known": total, "rest": [{"piece": p, "times": n} for p, n in Counter(rest).items()]})
+            yield pa.array(rows, _SPLIT)
 
     columns = [name for name in docs.columns if name not in ("text", "n_bytes", "n_tokens")]
     text = F.coalesce("text", F.lit(""))

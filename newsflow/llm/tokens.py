@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
@@ -54,7 +53,10 @@ def _byte_characters() -> dict[str, int]:
 
 
 class Encoder:
-    """Token ids and token counts of texts, as the ``tokenizers`` library gives them."""
+    """Token ids and token counts of texts, as the ``tokenizers`` library gives them.
+
+    It takes half a second to make and some 100 MB, so a task makes one and lets it go.
+    """
 
     def __init__(self, content: str):
         import regex
@@ -94,8 +96,3 @@ class Encoder:
         """Number of tokens of each pre-token."""
         return [len(e) for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
 
-
-@lru_cache(maxsize=2)
-def encoder(content: str) -> Encoder:
-    """One encoder per worker process and tokenizer."""
-    return Encoder(content)
