@@ -29,7 +29,7 @@ _GRAMS = (5, 4, 3, 2, 1)
 #: Added to every count, so that no word rules a language out.
 _SMOOTHING = 0.5
 #: Unseen words whose judgement a worker remembers.
-_REMEMBERED = 100_000
+_REMEMBERED = 300_000
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -63,10 +63,11 @@ class _Scorer(dict):
             self[word] = row
             return row
         row, self.free = self.free, self.free + 1
+        known, ended = self.model.index.get, f" {word} "
         for n in _GRAMS:
-            found = [self.model.index[g] for g in grams_of(word, n) if g in self.model.index]
+            found = [g for i in range(len(ended) - n + 1) if (g := known(f"{n}{ended[i:i + n]}")) is not None]
             if found:
-                self.rows[row] = self.model.scores[found].mean(0)
+                self.rows[row] = self.model.scores.take(found, 0).sum(0) / len(found)
                 break
         else:
             self.rows[row] = 0
