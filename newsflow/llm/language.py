@@ -8,86 +8,134 @@ makes its words most likely.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from newsflow.llm.staging import prepare_workers
-
+from newsflow.llm.words import MIX, scrambled, window_hashes
 
 UNDETERMINED = "und"
-#: Runs of letters.
-_LETTERS = re.compile(r"[^\W\d_]+")
 #: Character n-grams of an unseen word, longest first.  A word's ends count as characters.
 _GRAMS = (5, 4, 3, 2, 1)
+#: Marks an entry of the model that is a word, where others have the length of their n-gram.
+_WORD = 0
 #: Added to every count, so that no word rules a language out.
 _SMOOTHING = 0.5
-#: Unseen words whose judgement a worker remembers.
+#: Tokens that a worker remembers from one batch to the next.
 _REMEMBERED = 300_000
+#: Tokens that are judged at once.
+_AT_ONCE = 50_000
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters, in lower case."""
+    text = text.lower()
+    return [text] if text.isalpha() else "".join([c if c.isalpha() else " " for c in text]).split()
 
 
-def grams_of(word: str, n: int) -> list[str]:
-    """Character n-grams of a word, marked so that none equals a word of the text."""
-    ended = f" {word} "
-    return [f"{n}{ended[i:i + n]}" for i in range(len(ended) - n + 1)]
+def hashes_of(words: list[str]) -> np.ndarray:
+    """A 64-bit hash for each word."""
+    return hash_array(np.array(words, object), categorize=False)
+
+
+def grams_of(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of some words, and the number of the word that each comes from."""
+    points = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
+    count = max(len(points) - n + 1, 0)
+    ends = np.cumsum(points == ord(" "))
+    # a gram lies in one word if no end is inside; a single character is none itself
+    whole = ends[:count] == ends[n - 2:n - 2 + count] if n > 1 else points != ord(" ")
+    return window_hashes(scrambled(points * MIX), n)[whole], ends[:count][whole] - 1
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words and of n-grams; rows follow ``index``, columns ``languages``."""
+    """Log frequencies of words and n-grams; rows follow their sorted hashes ``entries``, columns ``languages``."""
 
     languages: list[str]
     prior: np.ndarray
-    index: dict[str, int]
+    entries: np.ndarray
     scores: np.ndarray
 
+    def _rows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are known, and the rows of those."""
+        if not len(self.entries):
+            return np.zeros(len(hashes), bool), np.empty(0, np.int64)
+        at = np.minimum(np.searchsorted(self.entries, hashes), len(self.entries) - 1)
+        known = self.entries[at] == hashes
+        return known, at[known]
+
+    def judge(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of words; of an unseen word the mean over its longest n-grams that are known."""
+        judged = np.zeros((len(words), len(self.languages)))
+        if not words:
+            return judged
+        known, rows = self._rows(hashes_of(words))
+        judged[known] = self.scores[rows]
+        unseen = np.flatnonzero(~known)
+        for n in _GRAMS:
+            if not len(unseen):
+                break
+            grams, word = grams_of([words[i] for i in unseen.tolist()], n)
+            known, rows = self._rows(grams)
+            word = word[known]
+            found = np.bincount(word, minlength=len(unseen))
+            for column, scores in zip(judged.T, self.scores.T):
+                column[unseen] = np.bincount(word, scores[rows], len(unseen)) / np.maximum(found, 1)
+            unseen = unseen[found == 0]
+        return judged
+
+
+class _Scorer:
+    """Judges texts by their tokens, which are what white space separates.
 
-class _Scorer(dict):
-    """Rows of log frequencies by word; unseen words get a row when they first occur."""
+    Running text repeats its tokens, so words are only looked for in tokens not
+    yet known.  ``rows`` has each token's log frequencies and number of words.
+    """
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
         self.model = model
-        self.free = len(model.index)  # the next row for an unseen word
-        self.rows = np.concatenate([model.scores, np.zeros((_REMEMBERED, len(model.languages)), np.float32)])
-
-    def __missing__(self, word: str) -> int:
-        row = self.model.index.get(word)
-        if row is not None:
-            self[word] = row
-            return row
-        row, self.free = self.free, self.free + 1
-        known, ended = self.model.index.get, f" {word} "
-        for n in _GRAMS:
-            found = [g for i in range(len(ended) - n + 1) if (g := known(f"{n}{ended[i:i + n]}")) is not None]
-            if found:
-                self.rows[row] = self.model.scores.take(found, 0).sum(0) / len(found)
-                break
-        else:
-            self.rows[row] = 0
-        self[word] = row
-        return row
-
-    def predict(self, text: str) -> tuple[str, float]:
-        words = _LETTERS.findall(text.lower())
-        if not words or not self.model.languages:
-            return UNDETERMINED, 0.0
-        total = self.model.prior.copy()
-        for start in range(0, len(words), _REMEMBERED // 3):
-            part = words[start:start + _REMEMBERED // 3]
-            if self.free + len(part) > len(self.rows):
-                self.clear()
-                self.free = len(self.model.index)
-            rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
-            total += self.rows[rows].sum(0, dtype=np.float64)
-        best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.rows = np.empty((0, len(self.model.languages) + 1))
+
+    def learn(self, tokens: list[str]) -> None:
+        for start in range(0, len(tokens), _AT_ONCE):
+            part = tokens[start:start + _AT_ONCE]
+            words = [words_of(token) for token in part]
+            token = np.repeat(np.arange(len(part)), [len(w) for w in words])
+            judged = self.model.judge(list(chain.from_iterable(words)))
+            columns = [*(np.bincount(token, scores, len(part)) for scores in judged.T), np.bincount(token, minlength=len(part))]
+            self.known.update(zip(part, range(len(self.rows), len(self.rows) + len(part))))
+            self.rows = np.concatenate([self.rows, np.stack(columns, 1)])
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the number of its language, or -1, and the certainty."""
+        if len(self.known) > _REMEMBERED:
+            self.forget()
+        lists = pc.ascii_split_whitespace(texts)
+        tokens = lists.flatten().dictionary_encode()
+        distinct = tokens.dictionary.to_pylist()
+        self.learn([token for token in distinct if token not in self.known])
+        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[tokens.indices.to_numpy()]
+        text = pc.list_parent_indices(lists).to_numpy()
+        *totals, words = (np.bincount(text, column[rows], len(texts)) for column in self.rows.T)
+        if not totals:
+            return np.full(len(texts), -1), np.zeros(len(texts))
+        total = np.stack(totals, 1) + self.model.prior
+        certainty = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+        return np.where(words > 0, total.argmax(1), -1), np.where(words > 0, certainty, 0.0)
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 5_000, max_entries: int = 200_000) -> LanguageModel:
@@ -107,41 +155,47 @@ def fit_languages(labelled: DataFrame, per_language: int = 5_000, max_entries: i
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[str, Counter[str]] = {}
+            tokens: dict[str, Counter[str]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found.setdefault(lang, Counter()).update(_LETTERS.findall(text.as_py().lower()))
-            for lang, words in found.items():
-                grams: Counter[str] = Counter()
-                for word, times in words.items():
-                    for n in _GRAMS:
-                        for gram in grams_of(word, n):
-                            grams[gram] += times
-                names, counts = [*words, *grams], [*words.values(), *grams.values()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(names), pa.string()), pa.array(names, pa.string()),
-                     pa.array(counts, pa.int64())], names=["lang", "entry", "times"])
-
-    counts = (chosen.select("lang", "text").mapInArrow(entries, "lang string, entry string, times long")
-              .groupBy("entry", "lang").agg(F.sum("times").alias("times"))
-              .groupBy("entry").agg(F.sum("times").alias("total"), F.map_from_entries(
+                tokens.setdefault(lang, Counter()).update(text.as_py().split())
+            for lang, found in tokens.items():
+                counted: Counter[str] = Counter()
+                for token, times in found.items():
+                    for word in words_of(token):
+                        counted[word] += times
+                if not counted:
+                    continue
+                words, times = list(counted), np.fromiter(counted.values(), np.int64)
+                for n in (_WORD, *_GRAMS):
+                    hashes, word = (hashes_of(words), np.arange(len(words))) if n == _WORD else grams_of(words, n)
+                    distinct, which = np.unique(hashes, return_inverse=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(distinct), pa.string()), pa.array(np.full(len(distinct), n, np.int32)),
+                         pa.array(distinct.view(np.int64)),
+                         pa.array(np.bincount(which, times[word], len(distinct)).astype(np.int64))],
+                        names=["lang", "kind", "entry", "times"])
+
+    counts = (chosen.select("lang", "text").mapInArrow(entries, "lang string, kind int, entry long, times long")
+              .groupBy("kind", "entry", "lang").agg(F.sum("times").alias("times"))
+              .groupBy("kind", "entry").agg(F.sum("times").alias("total"), F.map_from_entries(
                   F.collect_list(F.struct("lang", "times"))).alias("by_language")))
-    top = counts.orderBy(F.desc("total"), "entry").limit(max_entries).select("entry", "by_language").toArrow()
+    top = (counts.orderBy(F.desc("total"), "kind", "entry").limit(max_entries)
+           .select("kind", "entry", "by_language").toArrow())
     share = {row["lang"]: min(row["count"], per_language) for row in sizes.collect()}
     languages = sorted(share)
     column = {lang: i for i, lang in enumerate(languages)}
-    names = top["entry"].to_pylist()
-    table = np.zeros((len(names), len(languages)))
+    table = np.zeros((len(top), len(languages)))
     for row, by_language in zip(table, top["by_language"].to_pylist()):
         for lang, times in by_language:
             row[column[lang]] = times
     # Words and each length of n-gram are distributions of their own.
-    kind = np.array([int(name[0]) if name[0].isdigit() else 0 for name in names], dtype=np.int64)
+    kind, hashes = top["kind"].to_numpy(), top["entry"].to_numpy().view(np.uint64)
     table += _SMOOTHING
     for k in np.unique(kind):
         table[kind == k] /= table[kind == k].sum(0)
     prior = np.array([share[lang] for lang in languages], float)
-    return LanguageModel(languages, np.log(prior / max(prior.sum(), 1)), {n: i for i, n in enumerate(names)},
-                         np.log(table).astype(np.float32))
+    order = np.argsort(hashes)
+    return LanguageModel(languages, np.log(prior / max(prior.sum(), 1)), hashes[order], np.log(table[order]))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,10 +211,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(shared.value)
+        names = pa.array([*shared.value.languages, UNDETERMINED], pa.string())
         for texts in batches:
-            found = [scorer.predict(text.as_py()) for text in texts]
-            yield pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
-                                              pa.array([score for _, score in found], pa.float64())],
+            languages, certainty = scorer.predict(texts)
+            yield pa.StructArray.from_arrays([names.take(pa.array(languages % len(names))), pa.array(certainty)],
                                              names=["lang_pred", "score"])
 
     return (docs.drop("lang_pred", "score").withColumn("_language", predicted(F.coalesce("text", F.lit(""))))
