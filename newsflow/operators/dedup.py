@@ -42,6 +42,28 @@ def keep_first_messages(decoded: DataFrame) -> DataFrame:
     return decoded.join(firsts, "msg_offset", "left_semi")
 
 
+def copies_per_slot(decoded: DataFrame, slot_seconds: int) -> DataFrame:
+    """``(title, slot, msg_offset, ingest_ts, last_ts)``: each title's first
+    arrival and latest time in every slot of ``slot_seconds``."""
+    slot = F.expr(f"unix_micros(ingest_ts) div {slot_seconds * 1_000_000}L")
+    return (decoded.where(F.col("decoded") & F.col("title").isNotNull()).withColumn("slot", slot)
+            .groupBy("title", "slot")
+            .agg(F.min("msg_offset").alias("msg_offset"), F.min_by("ingest_ts", "msg_offset").alias("ingest_ts"),
+                 F.max("ingest_ts").alias("last_ts")))
+
+
+def outside_delay(copies: DataFrame, earlier: DataFrame, known: DataFrame, delay_seconds: int) -> DataFrame:
+    """The first arrivals among ``copies`` (see ``copies_per_slot``, slots as
+    long as the delay) that follow no copy within the delay.  ``earlier`` holds
+    slots already handled, ``known`` those and ``copies`` together."""
+    before = known.groupBy("title", (F.col("slot") + 1).alias("slot")).agg(F.max("last_ts").alias("before_ts"))
+    gap = F.unix_micros("ingest_ts") - F.unix_micros("before_ts")
+    return (copies.join(earlier.select("title", "slot"), ["title", "slot"], "left_anti")
+            .join(before, ["title", "slot"], "left")
+            .where(F.col("before_ts").isNull() | (gap > delay_seconds * 1_000_000))
+            .select(title_md5(F.col("title")).alias("title_md5"), "title", "msg_offset", "ingest_ts"))
+
+
 def null_title_rejects(decoded: DataFrame) -> DataFrame:
     """Decoded messages that cannot be de-duplicated because they carry no
     title; they are reported, not silently dropped."""

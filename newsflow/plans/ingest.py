@@ -3,6 +3,8 @@ and message validation."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsflow.functions.hashing import title_md5
@@ -10,6 +12,7 @@ from newsflow.functions.timefmt import parse_published_at as parse_ts
 from newsflow.operators import dedup, extract, pages, sketches, validate
 from newsflow.plans.common import raw_messages
 from newsflow.session import scratch_path
+from newsflow.sources import fs
 from newsflow.sources.tables import read_table
 from newsflow.sources.topics import decode_raw, distinct_messages
 
@@ -27,14 +30,14 @@ def _raw_with_copies(spark, base_dir):
     return decode_raw(read_table(spark, base_dir, "raw_news"))
 
 
-def dedup_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first arrival of every exact title on the raw topic."""
-    return dedup.dedup_titles(_raw_with_copies(spark, base_dir))
-
+def dedup_titles(spark: SparkSession, base_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """The first arrival of every exact title on the raw topic.
 
-def dedup_title_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded raw messages without a title, reported instead of dropped."""
-    return dedup.null_title_rejects(raw_messages(spark, base_dir))
+    Messages without a title can't be compared; they are written to the new
+    table ``rejects_dir`` with their offset, reason and value."""
+    messages = _raw_with_copies(spark, base_dir)
+    dedup.null_title_rejects(messages).distinct().write.parquet(rejects_dir or scratch_path(spark, "untitled"))
+    return dedup.dedup_titles(messages)
 
 
 def dedup_incremental(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -96,11 +99,23 @@ def json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.when(~F.col("decoded"), F.col("value")).alias("corrupt"))
 
 
-def raw_topic_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole raw topic from its earliest offset, decoded."""
-    return raw_messages(spark, base_dir).select(
+def raw_topic_replay(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The raw topic decoded, from its earliest offset to its end.
+
+    With the ``state_dir`` of an earlier run it goes on after the last offset
+    read.  Each run's rows are one table under ``state_dir``, and the greatest
+    offset there is where the next run begins, so a single write commits both."""
+    state_dir = state_dir or scratch_path(spark, "raw-replay")
+    topic = read_table(spark, base_dir, "raw_news")
+    if fs.has_data(spark, state_dir):
+        last = spark.read.schema("msg_offset bigint").parquet(state_dir).agg(F.max("msg_offset")).first()[0]
+        topic = topic.where(F.col("msg_offset") > F.lit(-1 if last is None else last))
+    decoded = decode_raw(distinct_messages(topic)).select(
         "msg_offset", "ingest_ts", "decoded", "source", "author", "title", "description",
         "url", "urlToImage", "publishedAt", "content")
+    target = f"{state_dir.rstrip('/')}/run={uuid.uuid4().hex}"
+    decoded.write.parquet(target)
+    return spark.read.schema(decoded.schema).parquet(target)
 
 
 def parse_published_at(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,10 +125,21 @@ def parse_published_at(spark: SparkSession, base_dir: str) -> DataFrame:
                     parse_ts(F.col("publishedAt")).alias("published_at")))
 
 
-def schema_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw message checked against the strict article schema."""
-    msgs = distinct_messages(read_table(spark, base_dir, "raw_news"))
-    return validate.validate(msgs).select("msg_offset", "valid", "reason")
+def schema_validate(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every raw message checked against the strict article schema.
+
+    Valid messages go to the new table ``work_dir/valid``, the others to
+    ``work_dir/rejects`` with their reason; the result lists both."""
+    work_dir = work_dir or scratch_path(spark, "validated")
+    checked = validate.validate(distinct_messages(read_table(spark, base_dir, "raw_news")))
+    valid = checked.where("valid").drop("valid", "reason")
+    rejects = checked.where("not valid").select("msg_offset", "value", "reason")
+    valid.write.parquet(f"{work_dir}/valid")
+    rejects.write.parquet(f"{work_dir}/rejects")
+    passed = spark.read.schema(valid.schema).parquet(f"{work_dir}/valid")
+    failed = spark.read.schema(rejects.schema).parquet(f"{work_dir}/rejects")
+    return (passed.select("msg_offset", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+            .unionByName(failed.select("msg_offset", F.lit(False).alias("valid"), "reason")))
 
 
 def distinct_titles_estimate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def training_csv_scan(spark: SparkSession, base_dir: str, csv_dir: str | None =
     """Export the training rows as headered CSV and load them back."""
     csv_dir = csv_dir or scratch_path(spark, "training-csv")
     rows = read_table(spark, base_dir, "training_rows").select("row_id", "text", "label")
-    (rows.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
+    (rows.write.option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").option("nullValue", "").csv(csv_dir))
     return (spark.read.schema("row_id bigint, text string, label int")

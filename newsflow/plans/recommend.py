@@ -72,5 +72,5 @@ def recommend_batch(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
     recs = recommend.recommend(store, seeds, as_of, RECOMMEND_DAYS)
     out_dir = out_dir or scratch_path(spark, "recommendations")
     (recs.repartitionByRange("seed_id").sortWithinPartitions("seed_id", "rank")
-     .write.mode("overwrite").parquet(out_dir))
+     .write.parquet(out_dir))
     return spark.read.parquet(out_dir).select("seed_id", "rank", "article_id", "similarity")

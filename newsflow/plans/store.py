@@ -127,7 +127,7 @@ def term_index_build(spark: SparkSession, base_dir: str, index_dir: str | None =
     index = search.term_index(news_store(spark, base_dir))
     index_dir = index_dir or scratch_path(spark, "term-index")
     (index.repartitionByRange("term").sortWithinPartitions("term", "article_id")
-     .write.mode("overwrite").parquet(index_dir))
+     .write.parquet(index_dir))
     return spark.read.parquet(index_dir).select("term", "article_id", "tf")
 
 
@@ -158,7 +158,7 @@ def seen_set_rebuild(spark: SparkSession, base_dir: str, seen_dir: str | None =
               .select(title_md5(F.col("title")).alias("title_md5")))
     seen = recorded.unionByName(stored).distinct()
     seen_dir = seen_dir or scratch_path(spark, "seen")
-    seen.write.mode("overwrite").parquet(seen_dir)
+    seen.write.parquet(seen_dir)
     return spark.read.parquet(seen_dir)
 
 
@@ -190,13 +190,16 @@ def store_scan(spark: SparkSession, base_dir: str, publisher: str = "reuters",
     return article_store.scan(store, publisher, date_from, date_to)
 
 
-def store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def store_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the parsed topic (decoded, newest message per title) into the
-    landed store: replaced ids take the batch row, new ids are added."""
+    landed store: replaced ids take the batch row, new ids are added.  One
+    write puts the merged store under ``store_dir``; a rerun writes the same."""
     from newsflow.operators.articles import store_rows
     from newsflow.plans.common import parsed_messages
     msgs = parsed_messages(spark, base_dir).where(F.col("decoded") & F.col("title").isNotNull())
-    return article_store.merge(news_store(spark, base_dir), store_rows(msgs))
+    store_dir = store_dir or scratch_path(spark, "store-merged")
+    article_store.append(article_store.merge(news_store(spark, base_dir), store_rows(msgs)), store_dir, "merged")
+    return article_store.read(spark, store_dir)
 
 
 # DuckDB statements of the same results, over the tables as views.

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from newsflow.operators import dedup, sketches, trends
 from newsflow.plans.common import latest_ingest_micros, parsed_messages
 from newsflow.plans.sql_shared import TOKENS_SQL
+from newsflow.session import scratch_path
+from newsflow.streaming.hot_words_stream import publish_snapshot, read_snapshot
 
 
 def _window_end(spark, base_dir, window_end):
@@ -91,11 +93,14 @@ def hot_words_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.ranks_per_segment_window(trends.segment_counts(panes, segments))
 
 
-def hot_words_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The dashboard's final snapshot after every window's ranking was
-    offered in order: the non-empty ranking with the greatest window end."""
+def hot_words_snapshot(spark: SparkSession, base_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The dashboard's snapshot after every window's ranking was offered in
+    order: the non-empty ranking with the greatest window end, published to
+    ``snapshot_dir`` and read from there."""
+    snapshot_dir = snapshot_dir or scratch_path(spark, "hot-words-snapshot")
     series = trends.as_series(hot_words_history(spark, base_dir))
-    return series.orderBy(F.desc("window_end")).limit(1)
+    publish_snapshot(series.orderBy(F.desc("window_end")).limit(1), snapshot_dir)
+    return read_snapshot(spark, snapshot_dir)
 
 
 def approx_hot_words(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def update_snapshot(spark: SparkSession, panes_dir: str, snapshot_dir: str, mark
     seg_start, end = best[0]["seg_start"], best[0]["end"]
     ranked = trends.ranks_between(counts.where(F.col("seg_start") == F.lit(seg_start)).select("word", "count"))
     series = trends.as_series(ranked.withColumn("window_end", F.timestamp_micros(F.lit(end))))
-    series.write.mode("overwrite").parquet(snapshot_dir)
+    publish_snapshot(series, snapshot_dir)
 
 
 def run(spark: SparkSession, topic_path: str, panes_dir: str, snapshot_dir: str, marks_dir: str,
@@ -78,7 +78,15 @@ def run(spark: SparkSession, topic_path: str, panes_dir: str, snapshot_dir: str,
     drain(read_topic_stream(spark, topic_path).dropDuplicates(["msg_offset"]).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
 
 
+def publish_snapshot(series: DataFrame, snapshot_dir: str) -> None:
+    """Offer a ranking to the readers.  It stands beside the earlier ones, so a
+    reader never finds the table half replaced, and an empty one changes nothing."""
+    series.write.mode("append").parquet(snapshot_dir)
+
+
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The published ranking with the greatest window end, as one row."""
+    schema = "window_end timestamp, labels array<string>, count array<bigint>"
     if not fs.has_data(spark, snapshot_dir):
-        return spark.createDataFrame([], "window_end timestamp, labels array<string>, count array<bigint>")
-    return spark.read.parquet(snapshot_dir).select("window_end", "labels", "count")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshot_dir).orderBy(F.desc("window_end")).limit(1)

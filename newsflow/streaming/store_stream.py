@@ -80,5 +80,5 @@ def label(spark: SparkSession, topic_path: str, store_dir: str, checkpoint_dir:
         labelled = label_articles(model, rows, topic_names)
         write_changes(labelled, store_dir, batch_id)
 
-    drain(read_topic_stream(spark, topic_path).dropDuplicates(["msg_offset"]).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
+    drain(read_topic_stream(spark, topic_path).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
 
