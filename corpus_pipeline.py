@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsflow.llm.jobs import curriculum
-from newsflow.llm.language import UNDETERMINED, fit_languages, with_language
+from newsflow.llm.language import fit_languages, with_language, with_letters
 from newsflow.llm.mixing import in_training_order, plan_mix
 from newsflow.llm.near_duplicates import near_duplicates
 from newsflow.llm.packing import pack, token_pieces
@@ -23,10 +23,15 @@ from newsflow.sources.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no language, which have no text or no letters; fill in missing labels."""
+    """Drop documents in no language, which have no text or no letters; fill in missing labels.
+
+    Without any label there is nothing to learn from, so missing labels stay missing.
+    """
     model = fit_languages(docs.select("text", "lang"))
+    if not model.languages:
+        return with_letters(docs)
     judged = with_language(docs.select(F.struct("*").alias("doc"), "text"), model)
-    kept = judged.where(F.col("lang_pred") != UNDETERMINED)
+    kept = judged.where("score > 0")  # a label may itself be "und"
     return kept.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

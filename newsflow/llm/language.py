@@ -219,3 +219,14 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     return (docs.drop("lang_pred", "score").withColumn("_language", predicted(F.coalesce("text", F.lit(""))))
             .select("*", "_language.*").drop("_language"))
+
+
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a letter, in whatever language."""
+    prepare_workers(docs.sparkSession)
+
+    @arrow_udf("boolean")
+    def lettered(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], pa.bool_())
+
+    return docs.where(lettered("text"))

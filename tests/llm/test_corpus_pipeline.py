@@ -27,3 +27,12 @@ def test_empty_documents(spark, nothing):
     for _, stage in pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_unlabelled_documents_stay(spark, documents, texts):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    rows = pipeline.with_known_language(spark, unlabelled, "").collect()
+    assert sorted(r.doc_id for r in rows) == sorted(set(texts) - {105, 106, 107, 117, 118, 119})
+    assert {r.lang for r in rows} == {None}
+    undetermined = documents.withColumn("lang", F.lit("und"))
+    assert pipeline.with_known_language(spark, undetermined, "").count() == len(rows)
