@@ -16,7 +16,7 @@ import numpy as np
 
 #: How the byte-level scheme splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: The same for text that is all ASCII.
+#: The same for text that is all ASCII.  Compiled with re.ASCII, as \s would else include U+001C to U+001F.
 SPLIT_ASCII = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 #: Libraries know different Unicode versions.  Outside these long-settled ranges a new letter
 #: may be a symbol to one of them, so such texts go through ``tokenizers`` alone.
@@ -71,7 +71,7 @@ class Encoder:
                  if token not in special}
         self.fast = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
-        self._split, self._split_ascii = regex.compile(SPLIT), re.compile(SPLIT_ASCII)
+        self._split, self._split_ascii = regex.compile(SPLIT), re.compile(SPLIT_ASCII, re.ASCII)
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids; a special token's string within the text is that token."""

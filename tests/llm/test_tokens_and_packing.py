@@ -70,6 +70,15 @@ def test_token_counts(documents, texts, tokens, nothing, looked_up):
     assert count_tokens(nothing, default_tokenizer()).count() == 0
 
 
+@pytest.mark.parametrize("looked_up", [500_000, 1])
+def test_separators_among_control_characters_are_no_white_space(spark, looked_up):
+    texts = ["end.\n\n\x1enext", "a \x1c\x1d b", "\x1f\x1f  \x1f", "é\n\n\x1enext"]  # made up for this test
+    library = Tokenizer.from_file(default_tokenizer())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_tokens for r in count_tokens(docs, default_tokenizer(), looked_up).collect()}
+    assert found == {i: len(library.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}
+
+
 def test_other_kinds_of_tokenizers_are_refused():
     with pytest.raises(ValueError):
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
