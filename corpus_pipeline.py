@@ -19,9 +19,19 @@ from newsflow.llm.passages import without_repeated_words
 from newsflow.llm.staging import written
 from newsflow.llm.tokens import default_tokenizer
 from newsflow.llm.words import word_count
+from newsflow.operators.ranking import with_global_position
 from newsflow.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: each document with a number of its own, as ids may be missing or repeated.
+
+    Numbers follow ``doc_id``, missing ids last.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_read"))
+    return with_global_position(rows, [F.asc_nulls_last("doc.doc_id"), F.asc("_read")], "row").select("row", "doc")
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in no language, which have no text or no letters; fill in missing labels.
 
@@ -43,19 +53,21 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def without_passages_seen_earlier(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document has; drop what has nothing left."""
-    clean = (without_repeated_words(docs.select("doc_id", "text"), words=50)
-             .where("n_words = 0 or n_removed < n_words").select(F.col("doc_id").alias("_id"), "clean_text"))
-    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    return (clean.join(rest, F.col("_id").eqNullSafe(F.col("doc_id")))
+    rows = numbered(docs)
+    clean = (without_repeated_words(rows.select(F.col("row").alias("doc_id"), "doc.text"), words=50)
+             .where("n_words = 0 or n_removed < n_words").select(F.col("doc_id").alias("row"), "clean_text"))
+    rest = rows.select("row", *(f"doc.{name}" for name in docs.columns if name not in ("text", "n_chars")))
+    return (clean.join(rest, "row")
             .withColumn("text", F.col("clean_text")).withColumn("n_chars", F.length("clean_text").cast("long"))
             .select(*docs.columns))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Bring sources to their weights and documents into training order; a document may come twice."""
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    rows = numbered(docs).withColumnRenamed("row", "doc_id")
+    sizes = rows.select("doc_id", "doc.source", word_count("doc.text").alias("size"))
     plan = plan_mix(sizes, curriculum(docs), share=1.5, max_repeats=2.0)
-    return in_training_order(docs, plan)
+    return in_training_order(rows, plan).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -120,10 +120,10 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents of a mix, one row per copy, range-sorted by training position.
 
     The columns of ``docs`` come back unchanged, and a document that is only
-    taken in part comes whole.  Rows with equal ids share one plan.
+    taken in part comes whole.  Both tables need a ``doc_id`` that no two rows
+    share; number the rows first where the data has missing or repeated ids.
     """
-    copies = (plan.dropDuplicates(["doc_id"])
-              .select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_at")))
+    copies = plan.select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_at"))
     return (docs.select(F.struct("*").alias("_doc"))
-            .join(copies, F.col("_doc.doc_id").eqNullSafe(F.col("_id")))
+            .join(copies, F.col("_doc.doc_id") == F.col("_id"))
             .orderBy("_at", "_doc.doc_id").select("_doc.*"))

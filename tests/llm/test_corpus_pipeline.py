@@ -1,5 +1,8 @@
 """The whole way from documents to sequences, on made-up texts."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
@@ -36,3 +39,15 @@ def test_unlabelled_documents_stay(spark, documents, texts):
     assert {r.lang for r in rows} == {None}
     undetermined = documents.withColumn("lang", F.lit("und"))
     assert pipeline.with_known_language(spark, undetermined, "").count() == len(rows)
+
+
+@pytest.mark.parametrize("doc_id", ["cast(null as long)", "7L", "id"])
+def test_documents_without_an_id_of_their_own_are_mixed_each_for_itself(spark, doc_id):
+    docs = spark.range(80).selectExpr(
+        f"{doc_id} as doc_id", "concat('text ', id) as text", "'en' as lang",
+        "if(id < 40, 'a', 'b') as source", "length(concat('text ', id)) as n_chars")
+    clean = pipeline.without_passages_seen_earlier(spark, docs, "")
+    assert sorted(clean.collect()) == sorted(docs.collect())
+    # source a wants 5 parts of 240 words and b 2: a gives 80 words twice, b the other 80
+    found = Counter((r.source, r.text) for r in pipeline.mixed_by_source(spark, docs, "").collect())
+    assert found == {("a" if i < 40 else "b", f"text {i}"): 2 if i < 40 else 1 for i in range(80)}
