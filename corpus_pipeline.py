@@ -47,8 +47,10 @@ def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
-    copies = near_duplicates(docs.select("doc_id", "text"), width=5, percent=80).where(~F.col("kept"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), width=5, percent=80)
+    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_passages_seen_earlier(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

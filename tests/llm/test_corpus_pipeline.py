@@ -14,7 +14,10 @@ def test_stages_keep_columns_and_clean_documents(spark, documents, texts):
     for name, stage in pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "").cache()
         assert docs.columns == documents.columns
-        kept[name] = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+        rows = docs.select("doc_id", "text").collect()
+        kept[name] = {r.doc_id: r.text for r in rows}
+        if name in ("near duplicates", "repeated passages"):
+            assert len(rows) == len(kept[name]) and None not in kept[name]
     assert set(texts) - set(kept["language"]) == {105, 106, 107, 117, 118, 119}
     assert set(range(60, 75)).isdisjoint(kept["near duplicates"])
     assert all(kept["near duplicates"][i] == texts[i] for i in range(20, 60))
@@ -51,3 +54,10 @@ def test_documents_without_an_id_of_their_own_are_mixed_each_for_itself(spark, d
     # source a wants 5 parts of 240 words and b 2: a gives 80 words twice, b the other 80
     found = Counter((r.source, r.text) for r in pipeline.mixed_by_source(spark, docs, "").collect())
     assert found == {("a" if i < 40 else "b", f"text {i}"): 2 if i < 40 else 1 for i in range(80)}
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_one_of_equal_rows_stays(spark, documents, doc_id):
+    docs = documents.where("doc_id in (1, 2, 3)").withColumn("doc_id", F.lit(doc_id).cast("long"))
+    once = pipeline.one_of_each_group(spark, docs.union(docs).union(docs), "")
+    assert sorted(r.text for r in once.collect()) == sorted(r.text for r in docs.collect())
