@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, base_dir)`` and works on all that the stage
 before it kept.  Its result is written and read again before the next begins,
 so a failed run can go on from the last stage that ended.  All stages but the
-last return the columns of ``documents``.
+last return the columns of ``documents``; the source mix adds ``position``, the
+place in training that packing goes by.
 """
 
 from __future__ import annotations
@@ -69,12 +70,13 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     rows = numbered(docs).withColumnRenamed("row", "doc_id")
     sizes = rows.select("doc_id", "doc.source", word_count("doc.text").alias("size"))
     plan = plan_mix(sizes, curriculum(docs), share=1.5, max_repeats=2.0)
-    return in_training_order(rows, plan).select("doc.*")
+    return in_training_order(rows, plan, "position").select("doc.*", "position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack all tokens into sequences of 1,024."""
-    return pack(token_pieces(docs, default_tokenizer(), length=1024), capacity=1024)
+    """Pack all tokens into sequences of 1,024, numbered in training order."""
+    pieces = token_pieces(docs, default_tokenizer(), length=1024, order="position")
+    return pack(pieces, capacity=1024, order="position").drop("position")
 
 
 STAGES = [

@@ -116,14 +116,15 @@ def plan_mix(docs: DataFrame, schedule: DataFrame, share: float = 1.0, max_repea
             .select("doc_id", "source", "size", "source_size", "target", "taken", "positions"))
 
 
-def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def in_training_order(docs: DataFrame, plan: DataFrame, position: str | None = None) -> DataFrame:
     """The documents of a mix, one row per copy, range-sorted by training position.
 
     The columns of ``docs`` come back unchanged, and a document that is only
     taken in part comes whole.  Both tables need a ``doc_id`` that no two rows
     share; number the rows first where the data has missing or repeated ids.
+    ``position`` names a column to add, which holds each copy's training position.
     """
     copies = plan.select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_at"))
     return (docs.select(F.struct("*").alias("_doc"))
             .join(copies, F.col("_doc.doc_id") == F.col("_id"))
-            .orderBy("_at", "_doc.doc_id").select("_doc.*"))
+            .orderBy("_at", "_doc.doc_id").select("_doc.*", *([F.col("_at").alias(position)] if position else [])))

@@ -13,7 +13,7 @@ def test_stages_keep_columns_and_clean_documents(spark, documents, texts):
     kept = {}
     for name, stage in pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "").cache()
-        assert docs.columns == documents.columns
+        assert docs.columns == documents.columns + ["position"] * (name == "source mix")
         rows = docs.select("doc_id", "text").collect()
         kept[name] = {r.doc_id: r.text for r in rows}
         if name in ("near duplicates", "repeated passages"):

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsflow.llm.cutting_stock import packing_plan
@@ -49,6 +50,19 @@ def test_sequences_have_no_gaps_and_little_padding(spark, documents):
     assert used / (1024 * len(sequences)) > 0.97
 
 
+@pytest.mark.parametrize("order", [None, "at"])
+def test_sequences_follow_the_order_of_their_pieces(spark, order):
+    pieces = spark.range(4000, numPartitions=1).select(
+        "id", (4000 - F.col("id")).alias("at"),
+        F.element_at(F.array(*map(F.lit, (1024, 600, 420, 300))), (F.xxhash64("id") % 2 + F.col("id") % 2 + 2).cast("int")).alias("length"))
+    places = defaultdict(list)
+    for row in pack(pieces, order=order).collect():
+        places[row.sequence_id].append(row[order or "id"])
+    means = [np.mean(places[i]) for i in range(len(places))]
+    assert means == sorted(means)
+    assert np.mean([max(p) - min(p) for p in places.values()]) < 200
+
+
 @pytest.mark.parametrize("histogram", [{}, {7: 1}, {128: 3, 64: 5, 1: 1000}, {i: i * 37 % 101 for i in range(1, 129)}])
 def test_plan_holds_exactly_the_items(histogram):
     plan, held = packing_plan(histogram, 128), defaultdict(int)
