@@ -71,10 +71,11 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: str | None = None) -> D
     their pieces' ``order``, a numeric column, or else by the order of the rows.
     """
     spark = pieces.sparkSession
-    rows = (pieces.withColumn("_row", F.monotonically_increasing_id())
-            .withColumn("_bin", F.ceil(F.col("length") / STEP).cast("int"))
-            .withColumn("_when", F.col(order or "_row").cast("double")))
-    ranked = with_global_position(rows, [F.asc("_bin"), F.asc("_when"), F.asc("_row")], "_rank")
+    # stored first, as sorting reads its rows twice and tokens are costly
+    stored = written(pieces.withColumn("_row", F.monotonically_increasing_id())
+                     .withColumn("_bin", F.ceil(F.col("length") / STEP).cast("int"))
+                     .withColumn("_when", F.col(order or "_row").cast("double")), "pieces")
+    ranked = with_global_position(stored, [F.asc("_bin"), F.asc("_when"), F.asc("_row")], "_rank")
     histogram = {row["_bin"]: row["count"] for row in ranked.groupBy("_bin").count().collect()}
     patterns, sequences = [], 0
     for times, items in packing_plan(histogram, capacity // STEP):
