@@ -28,10 +28,3 @@ def sf001(data_root):
 @pytest.fixture()
 def work_dir(tmp_path):
     return str(tmp_path)
-
-
-def messages(spark, values, start=0, ts="2024-05-06 00:00:00"):
-    """A topic of messages built from JSON value strings."""
-    rows = [(start + i, "raw", v, ts) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "msg_offset long, msg_key string, value string, ts string") \
-        .selectExpr("msg_offset", "msg_key", "value", "cast(ts as timestamp) as ingest_ts")

@@ -2,9 +2,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import messages
 from newsflow.operators import dedup
 from newsflow.sources.topics import decode_raw
+from topics_made_up import messages
 
 
 def _raw(spark):

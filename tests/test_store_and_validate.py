@@ -2,11 +2,11 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import messages
 from newsflow.operators import validate
 from newsflow.plans import store as store_jobs
 from newsflow.schemas import STORE_COLUMNS
 from newsflow.sources import store
+from topics_made_up import messages
 
 
 def test_validation_reasons(spark):

@@ -2,10 +2,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import messages
 from newsflow.functions.text import ENGLISH_STOP_WORDS
 from newsflow.operators import search, trends
 from newsflow.sources.topics import decode_parsed
+from topics_made_up import messages
 
 
 def test_stop_words_equal_spark_default_list():

@@ -7,9 +7,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import messages
 from newsflow.plans import ingest, store as store_jobs, streams, trends
 from newsflow.streaming import dedup_stream
+from topics_made_up import messages
 
 GOOD = {"source": {"id": "reuters", "name": "R"}, "title": "Rates rise", "publishedAt": "2020-10-18T00:00:00Z"}
 
