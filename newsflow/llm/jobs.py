@@ -16,9 +16,12 @@ from newsflow.llm.near_duplicates import near_duplicates
 from newsflow.llm.neighbours import in_ordered_blocks
 from newsflow.llm.packing import pack, token_pieces
 from newsflow.llm.passages import without_repeated_bytes, without_repeated_words
+from newsflow.llm.repeated_lines import without_repeated_lines
+from newsflow.llm.staging import written
 from newsflow.llm.token_counts import count_tokens
 from newsflow.llm.tokens import default_tokenizer
 from newsflow.llm.url_trust import judge_urls
+from newsflow.llm.vector_codes import codebooks_digest, compress_vectors
 from newsflow.llm.words import word_count
 from newsflow.sources.tables import read_table
 
@@ -127,3 +130,20 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return (clean_lines(docs)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & F.col("accepted")).alias("kept")))
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop lines of ten characters and more that an earlier document has."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return (without_repeated_lines(docs)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("clean_text", 256).alias("kept_sha256")))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code every embedding by its sixteen parts, with its own error and that of its label."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = compress_vectors(vectors, parts=16, entries=64, rounds=2, scale=256)
+    coded = written(coded, "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256")))
