@@ -18,6 +18,7 @@ from newsflow.llm.packing import pack, token_pieces
 from newsflow.llm.passages import without_repeated_bytes, without_repeated_words
 from newsflow.llm.repeated_lines import without_repeated_lines
 from newsflow.llm.staging import written
+from newsflow.llm.token_alignment import align_tokens, default_pieces
 from newsflow.llm.token_counts import count_tokens
 from newsflow.llm.tokens import default_tokenizer
 from newsflow.llm.url_trust import judge_urls
@@ -147,3 +148,11 @@ def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
     return (coded.join(labels, F.col("label").eqNullSafe(F.col("_label")))
             .select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256")))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align every document's tokens of a byte-level and a piece vocabulary."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    return (align_tokens(docs, default_tokenizer(), default_pieces(), groups=digest)
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")))

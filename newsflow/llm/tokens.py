@@ -56,28 +56,35 @@ class Encoder:
     """Token ids and token counts of texts, as the ``tokenizers`` library gives them.
 
     It takes half a second to make and some 100 MB, so a task makes one and lets it go.
+    With ``special`` false, the strings of special tokens are plain text.
     """
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, special: bool = True):
         import regex
         import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
         self.library = Tokenizer.from_str(content)
+        self.library.encode_special_tokens = not special
+        self._allowed = "all" if special else set()
         spec, byte = json.loads(content), _byte_characters()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): rank for token, rank in spec["model"]["vocab"].items()
-                 if token not in special}
-        self.fast = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
+                 if token not in added}
+        self.fast = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self._special = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self._split, self._split_ascii = regex.compile(SPLIT), re.compile(SPLIT_ASCII, re.ASCII)
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids; a special token's string within the text is that token."""
         if UNSETTLED.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.fast.encode_to_numpy(text, allowed_special="all").astype(np.uint32, copy=False)
+        return self.fast.encode_to_numpy(text, allowed_special=self._allowed, disallowed_special=()).astype(np.uint32, copy=False)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every token, by id; a special token's string in UTF-8."""
+        return [self.fast.decode_single_token_bytes(i) for i in range(self.fast.n_vocab)]
 
     def pieces(self, text: str) -> tuple[list[str], int]:
         """The pre-tokens of a text, in order, and how many special tokens stand between them."""
@@ -95,4 +102,3 @@ class Encoder:
     def count_each(self, pieces: list[str]) -> list[int]:
         """Number of tokens of each pre-token."""
         return [len(e) for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-
