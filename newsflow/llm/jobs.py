@@ -47,9 +47,14 @@ def curriculum(sources: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mix all documents to 150% of their words; no source gives more than twice its size."""
+    """Mix all documents to 150% of their words; no source gives more than twice its size.
+
+    Documents stand in the order in which training first comes to them; those that it leaves out are last.
+    """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    return plan_mix(docs, curriculum(docs), share=1.5, max_repeats=2.0)
+    return (plan_mix(docs, curriculum(docs), share=1.5, max_repeats=2.0)
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:

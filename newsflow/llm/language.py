@@ -138,13 +138,13 @@ class _Scorer:
         return np.where(words > 0, total.argmax(1), -1), np.where(words > 0, certainty, 0.0)
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 5_000, max_entries: int = 200_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 5_000) -> LanguageModel:
     """Count the words and n-grams of labelled texts.
 
     ``labelled`` has ``text`` and ``lang``; rows with a null in either are left
     out.  About ``per_language`` texts of each language are read, chosen by a
-    hash of the text, and the ``max_entries`` most frequent words and n-grams
-    are kept, so the model's size does not depend on the corpus.
+    hash of the text, and all their words and n-grams are kept.  So the model's
+    size depends on this number and on that of the languages, not on the corpus.
     """
     prepare_workers(labelled.sparkSession)
     usable = labelled.select("lang", "text").where("lang is not null and text is not null")
@@ -175,24 +175,20 @@ def fit_languages(labelled: DataFrame, per_language: int = 5_000, max_entries: i
                          pa.array(np.bincount(which, times[word], len(distinct)).astype(np.int64))],
                         names=["lang", "kind", "entry", "times"])
 
-    counts = (chosen.select("lang", "text").mapInArrow(entries, "lang string, kind int, entry long, times long")
-              .groupBy("kind", "entry", "lang").agg(F.sum("times").alias("times"))
-              .groupBy("kind", "entry").agg(F.sum("times").alias("total"), F.map_from_entries(
-                  F.collect_list(F.struct("lang", "times"))).alias("by_language")))
-    top = (counts.orderBy(F.desc("total"), "kind", "entry").limit(max_entries)
-           .select("kind", "entry", "by_language").toArrow())
     share = {row["lang"]: min(row["count"], per_language) for row in sizes.collect()}
     languages = sorted(share)
-    column = {lang: i for i, lang in enumerate(languages)}
-    table = np.zeros((len(top), len(languages)))
-    for row, by_language in zip(table, top["by_language"].to_pylist()):
-        for lang, times in by_language:
-            row[column[lang]] = times
+    times = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("times"))), F.lit(0)).alias(f"times_{i}")
+             for i, lang in enumerate(languages)]
+    counts = (chosen.select("lang", "text").mapInArrow(entries, "lang string, kind int, entry long, times long")
+              .groupBy("kind", "entry").agg(F.count(F.lit(1)).alias("parts"), *times).drop("parts").toArrow())
+    table = np.empty((len(counts), len(languages)), np.float32)
+    for i, column in enumerate(table.T):
+        column[:] = counts[f"times_{i}"].to_numpy()
     # Words and each length of n-gram are distributions of their own.
-    kind, hashes = top["kind"].to_numpy(), top["entry"].to_numpy().view(np.uint64)
+    kind, hashes = counts["kind"].to_numpy(), counts["entry"].to_numpy().view(np.uint64)
     table += _SMOOTHING
     for k in np.unique(kind):
-        table[kind == k] /= table[kind == k].sum(0)
+        table[kind == k] /= table[kind == k].sum(0, dtype=np.float64)
     prior = np.array([share[lang] for lang in languages], float)
     order = np.argsort(hashes)
     return LanguageModel(languages, np.log(prior / max(prior.sum(), 1)), hashes[order], np.log(table[order]))
@@ -217,6 +213,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.StructArray.from_arrays([names.take(pa.array(languages % len(names))), pa.array(certainty)],
                                              names=["lang_pred", "score"])
 
+    # A filter on the result would be moved before it and have every text judged twice, but for this mark.
+    predicted = predicted.asNondeterministic()
     return (docs.drop("lang_pred", "score").withColumn("_language", predicted(F.coalesce("text", F.lit(""))))
             .select("*", "_language.*").drop("_language"))
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from newsflow.llm import jobs
 from newsflow.llm.mixing import in_training_order, plan_mix
 from newsflow.llm.running import running_total
 
@@ -77,3 +78,11 @@ def test_running_total_of_one_large_group(spark):
     for before, value in sorted(found, key=lambda r: (r[0], r[1])):
         assert before == total
         total += value
+
+
+def test_job_returns_documents_in_training_order(documents, spark, work_dir):
+    documents.write.parquet(f"{work_dir}/documents.parquet")
+    rows = jobs.source_mix(spark, work_dir).collect()
+    first = [row.positions[0] if row.positions else 2.0 for row in rows]
+    assert len(rows) == documents.count() and first == sorted(first) and first[0] < 0.1
+    assert list(rows[0].asDict())[:5] == ["doc_id", "size", "source_size", "target", "taken"]

@@ -50,6 +50,22 @@ def test_blocks_hold_all_neighbours(spark, rows_per_block):
     assert {(a[2], b[2]) for a, b in zip(rows, rows[1:]) if a[0] == b[0]} == set(zip(order, order[1:] + order[:1]))
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    rng = random.Random(9)
+    common = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(400))
+    rows = [("common", common()) for _ in range(400)] + [("rare", "klum noot vrip")]
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(model.entries) > 150_000
+    judged = model.judge(["klum", "noot", "vrip"])
+    assert (judged[:, model.languages.index("rare")] > judged[:, model.languages.index("common")]).all()
+
+
+def test_a_filter_on_the_language_judges_texts_once(spark, documents):
+    kept = with_language(documents, fit_languages(documents)).where("score > 0").select("doc_id", "lang_pred")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_languages(spark, texts, nothing):
     words = {"aa": "bato kimi loru sane wipo".split(), "bb": "dröng skälv blüt knast främ".split()}
     rng = random.Random(3)
