@@ -7,13 +7,13 @@ dropped when its lower-case form is an English stop word.
 Windows are 900 s long, slide every 6 s, are aligned to the epoch and
 half-open ``[start, end)`` on ``ingest_ts``.  A message therefore lies in 150
 windows.  Instead of copying every token 150 times, tokens are first counted
-per 6 s pane (one partial + final hash aggregate), and only the pane counts
-are fanned out to the windows that contain the pane.
+per 6 s pane (one partial + final hash aggregate); window counts follow from
+the panes that enter and leave.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from newsflow.operators.ranking import with_global_position
 from newsflow.functions.text import ENGLISH_STOP_WORDS, glue_paragraphs, is_stop_word, split_on_spaces
@@ -22,6 +22,7 @@ WINDOW_SECONDS = 900
 SLIDE_SECONDS = 6
 SKIP = 10
 TAKE = 40
+_DAY_US = 86_400 * 1_000_000
 
 
 def words(decoded: DataFrame, stop_words=ENGLISH_STOP_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -73,38 +74,62 @@ def in_window(ts_col, window_end) -> "F.Column":
     return (ts_col >= start) & (ts_col < window_end)
 
 
-def pane_counts(tokens_with_ts: DataFrame) -> DataFrame:
-    """``(pane_start, word, count)`` per 6 s pane of ``ingest_ts``."""
+def pane_counts(tokens_with_ts: DataFrame, count: Column | None = None) -> DataFrame:
+    """``(pane_start, word, count)`` per 6 s pane of ``ingest_ts``.  Rows that
+    stand for several tokens need another ``count``."""
     step = SLIDE_SECONDS * 1_000_000
     pane = F.timestamp_micros(F.floor(micros(F.col("ingest_ts")) / step) * step)
-    return (tokens_with_ts.groupBy(pane.alias("pane_start"), "word")
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
-def sliding_counts(panes: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                   slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """``(window_start, window_end, word, count)`` for every window that
-    contains a pane: each pane count is sent to the ``window/slide`` windows
-    that cover it and summed there."""
-    n = window_seconds // slide_seconds
-    shifted = panes.select(
-        "word", "count",
-        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"), "pane_start")
-    start = F.col("pane_start") - F.make_dt_interval(secs=F.col("k") * slide_seconds)
-    return (shifted.groupBy(start.alias("window_start"), "word")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {window_seconds} SECONDS"))
-            .select("window_start", "window_end", "word", "count"))
-
-
-def ranks_per_window(window_counts: DataFrame, skip: int = SKIP, take: int = TAKE) -> DataFrame:
-    """Ranks ``skip + 1`` .. ``skip + take`` of every window.  The rank
-    filter lets Spark insert a per-partition window-group limit, so each
-    window keeps at most ``skip + take`` rows before the final ranking."""
-    w = Window.partitionBy("window_end").orderBy(F.desc("count"), F.asc("word"))
-    ranked = window_counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return (ranked.where((F.col("rank") > skip) & (F.col("rank") <= skip + take))
-            .select("window_end", "rank", "word", "count"))
+    return tokens_with_ts.groupBy(pane.alias("pane_start"), "word").agg((F.count(F.lit(1)) if count is None else count).alias("count"))
+
+
+def word_spans(panes: DataFrame) -> DataFrame:
+    """``(word, first_end, next_end, count)``: how often each word occurs in the
+    windows that end from ``first_end`` up to but not at ``next_end``.
+
+    A pane's words enter the windows with the one that ends right after the
+    pane, and leave them when the window is over.  Adding up what enters and
+    leaves gives the counts, so a pane costs two rows, however many windows
+    hold it.  Times are in microseconds.  A word's changes are added up day by
+    day; a pane that reaches into the next day counts in both.
+    """
+    step, span = SLIDE_SECONDS * 1_000_000, WINDOW_SECONDS * 1_000_000
+    pane = F.unix_micros("pane_start")
+    day_start, day_end = F.col("day") * _DAY_US, (F.col("day") + 1) * _DAY_US
+    held = panes.select("word", "count", (pane + step).alias("enters"), (pane + span + step).alias("leaves"))
+    changes = (held.withColumn("day", F.explode(F.sequence(F.floor(F.col("enters") / _DAY_US),
+                                                           F.floor((F.col("leaves") - 1) / _DAY_US))))
+               .select("word", "day", F.inline(F.array(
+                   F.struct(F.greatest("enters", day_start).alias("first_end"), F.col("count").alias("change")),
+                   F.struct(F.col("leaves").alias("first_end"), (-F.col("count")).alias("change")))))
+               .where(F.col("first_end") < day_end)
+               .groupBy("word", "day", "first_end").agg(F.sum("change").alias("change")))
+    in_day = Window.partitionBy("word", "day").orderBy("first_end")
+    return (changes.withColumn("count", F.sum("change").over(in_day))
+            .withColumn("next_end", F.coalesce(F.lead("first_end").over(in_day), day_end))
+            .where("count > 0").select("word", "first_end", "next_end", "count"))
+
+
+def sliding_counts(panes: DataFrame) -> DataFrame:
+    """``(window_start, window_end, word, count)`` for every window that contains a pane."""
+    step = SLIDE_SECONDS * 1_000_000
+    ends = F.sequence(F.col("first_end"), F.col("next_end") - step, F.lit(step))
+    return (word_spans(panes).select(F.explode(ends).alias("window_end"), "word", "count")
+            .withColumn("window_end", F.timestamp_micros("window_end"))
+            .select((F.col("window_end") - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_start"),
+                    "window_end", "word", "count"))
+
+
+def latest_full_window(panes: DataFrame, upto: int) -> int | None:
+    """The end of the latest window that has more than ``SKIP`` different words and ends by ``upto``, in microseconds."""
+    changes = (word_spans(panes).select(F.inline(F.array(F.struct(F.col("first_end").alias("end"), F.lit(1).alias("change")),
+                                                         F.struct(F.col("next_end").alias("end"), F.lit(-1).alias("change")))))
+               .groupBy("end").agg(F.sum("change").alias("change")))
+    # one row for each end at which words come or go: their number grows with time, not with the words
+    words = changes.select("end", F.sum("change").over(Window.orderBy("end")).alias("words"),
+                           F.lead("end").over(Window.orderBy("end")).alias("next_end"))
+    step = SLIDE_SECONDS * 1_000_000
+    last = F.least(F.col("next_end") - step, F.lit(upto))
+    return words.where((F.col("words") > SKIP) & (F.col("end") <= upto)).agg(F.max(last)).first()[0]
 
 
 def as_series(ranked: DataFrame) -> DataFrame:
@@ -131,8 +156,6 @@ def batch_text(decoded: DataFrame, batch_seconds: int = 1) -> DataFrame:
             .select("batch_start", F.array_join(F.col("_m.text"), "").alias("text")))
 
 
-_DAY_US = 86_400 * 1_000_000
-
 
 def content_segments(panes: DataFrame, window_seconds: int = WINDOW_SECONDS,
                      slide_seconds: int = SLIDE_SECONDS) -> DataFrame:

@@ -10,9 +10,9 @@ from newsflow.functions.jsoncodec import encode_json
 from newsflow.functions.text import glue_paragraphs
 from newsflow.functions.timefmt import cutoff_date
 from newsflow.operators import recommend, search
-from newsflow.schemas import STORE_COLUMNS
+from newsflow.schemas import STORE_COLUMNS, STORED_ARTICLE
 from newsflow.session import scratch_path
-from newsflow.sources import store as article_store
+from newsflow.sources import store as article_store, versions
 from newsflow.sources.tables import read_table
 
 PAGE_SIZE = 15
@@ -191,15 +191,19 @@ def store_scan(spark: SparkSession, base_dir: str, publisher: str = "reuters",
 
 
 def store_upsert(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the parsed topic (decoded, newest message per title) into the
-    landed store: replaced ids take the batch row, new ids are added.  One
-    write puts the merged store under ``store_dir``; a rerun writes the same."""
+    """Merge the parsed topic (newest message per title) into the store under
+    ``store_dir``, which begins as the landed store.
+
+    Replaced ids take the batch row and new ids are added.  The merged store is a
+    new version beside the old one, so readers see one or the other, and an
+    article whose publication date changed is there once."""
     from newsflow.operators.articles import store_rows
     from newsflow.plans.common import parsed_messages
     msgs = parsed_messages(spark, base_dir).where(F.col("decoded") & F.col("title").isNotNull())
     store_dir = store_dir or scratch_path(spark, "store-merged")
-    article_store.append(article_store.merge(news_store(spark, base_dir), store_rows(msgs)), store_dir, "merged")
-    return article_store.read(spark, store_dir)
+    current = versions.read(spark, store_dir, STORED_ARTICLE) if versions.latest(spark, store_dir) else news_store(spark, base_dir)
+    versions.write(article_store.merge(current, store_rows(msgs)), store_dir, partition_by=("published_date",))
+    return versions.read(spark, store_dir, STORED_ARTICLE)
 
 
 # DuckDB statements of the same results, over the tables as views.

@@ -40,3 +40,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds.  Only for folders that the caller has made itself."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)

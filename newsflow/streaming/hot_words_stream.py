@@ -1,92 +1,77 @@
 """The hot-word dashboard as a stream.
 
-Each micro-batch counts its tokens per 6 s pane and saves the pane counts as
-its own folder (overwritten on replay).  It then looks at every window that
-ends after the previous batch's boundary and at or before the first slide
-boundary after the newest arrival so far, picks the latest one with more
-than ten distinct words, and replaces the snapshot with its ranks 11 to 50.
-When no window qualifies the snapshot stays as it was.  Only pane counts
-from the last 900 s before the oldest of those window ends are read back.
+The snapshot shows the latest window with more than ten different words.  More
+messages can only bring a later such window or change its counts, so messages
+that are older than the window shown never matter again.  The stream's state is
+therefore the word counts of the messages since that window began.  Each
+micro-batch adds its messages to them, drops what is too old, looks for the
+latest full window and replaces the snapshot with its ranks 11 to 50.  However a
+topic is cut into batches, the last snapshot is the same.
+
+A message that comes again is known by its offset, which the state holds as long
+as the message can matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsflow.operators import trends
-from newsflow.sources import fs
+from newsflow.sources import versions
 from newsflow.sources.topics import decode_parsed, distinct_messages
-from newsflow.streaming.dedup_stream import write_batch
 from newsflow.streaming.runner import drain, read_topic_stream
 
 _STEP = trends.SLIDE_SECONDS * 1_000_000
 _SPAN = trends.WINDOW_SECONDS * 1_000_000
+_WORDS = "msg_offset bigint, ingest_ts timestamp, word string, count bigint"
+#: The latest arrival so far and the end of the window shown, in microseconds.
+_MARKS = "newest bigint, shown bigint"
+_SNAPSHOT = "window_end timestamp, labels array<string>, count array<bigint>"
 
 
-def _state(spark, state_dir):
-    if not fs.has_data(spark, state_dir):
-        return None
-    return spark.read.parquet(state_dir)
-
-
-def update_snapshot(spark: SparkSession, panes_dir: str, snapshot_dir: str, marks_dir: str,
-                    batch_id: int, newest: int) -> None:
-    """``newest`` is the latest arrival of the batch in microseconds, of messages without words too."""
-    panes = spark.read.parquet(panes_dir).where(F.col("batch_id") <= batch_id)
-    marks = _state(spark, marks_dir)
-    prev = None
-    if marks is not None:
-        prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("end_hi")).first()[0]
-    end_hi = max((newest // _STEP + 1) * _STEP, prev or 0)
-    end_lo = prev if prev is not None else None
-    lower = (end_lo if end_lo is not None else (panes.agg(F.min(F.unix_micros("pane_start"))).first()[0]))
-    if lower is None:  # no words so far
-        write_batch(spark.createDataFrame([(end_hi,)], "end_hi long"), marks_dir, batch_id)
-        return
-    recent = panes.where(F.unix_micros("pane_start") >= F.lit(lower - _SPAN)).select(
-        "pane_start", "word", "count").cache()
-    segments = trends.content_segments(recent)
-    counts = trends.segment_counts(recent, segments)
-    # the last window end of each segment inside (end_lo, end_hi]
-    last_end = F.least(F.col("seg_end") - _STEP, F.lit(end_hi))
-    first_end = F.col("seg_start") if end_lo is None else F.greatest(F.col("seg_start"), F.lit(end_lo + _STEP))
-    sizes = (counts.groupBy("seg_start", "seg_end").agg(F.count(F.lit(1)).alias("n"))
-             .where((F.col("n") > trends.SKIP) & (last_end >= first_end))
-             .select("seg_start", last_end.alias("end")))
-    best = sizes.orderBy(F.desc("end")).limit(1).collect()
-    write_batch(spark.createDataFrame([(end_hi,)], "end_hi long"), marks_dir, batch_id)
-    recent.unpersist()
-    if not best:
-        return
-    seg_start, end = best[0]["seg_start"], best[0]["end"]
-    ranked = trends.ranks_between(counts.where(F.col("seg_start") == F.lit(seg_start)).select("word", "count"))
-    series = trends.as_series(ranked.withColumn("window_end", F.timestamp_micros(F.lit(end))))
-    publish_snapshot(series, snapshot_dir)
-
+def run(spark: SparkSession, topic_path: str, state_dir: str, snapshot_dir: str, checkpoint_dir: str,
+        trigger: str = "1 second") -> None:
+    words_dir, marks_dir = f"{state_dir}/words", f"{state_dir}/marks"
+    superseded = {path: versions.Superseded(spark) for path in (words_dir, marks_dir, snapshot_dir)}
 
-def run(spark: SparkSession, topic_path: str, panes_dir: str, snapshot_dir: str, marks_dir: str,
-        checkpoint_dir: str, trigger: str = "1 second") -> None:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
-        if newest is None:
+        session = batch.sparkSession
+        arrived = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+        if arrived is None:
             return
-        msgs = decode_parsed(distinct_messages(batch))
-        counts = trends.pane_counts(trends.words(msgs, keep=("ingest_ts",)))
-        write_batch(counts, panes_dir, batch_id)
-        update_snapshot(batch.sparkSession, panes_dir, snapshot_dir, marks_dir, batch_id, newest)
-
-    drain(read_topic_stream(spark, topic_path).dropDuplicates(["msg_offset"]).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
-
-
-def publish_snapshot(series: DataFrame, snapshot_dir: str) -> None:
-    """Offer a ranking to the readers.  It stands beside the earlier ones, so a
-    reader never finds the table half replaced, and an empty one changes nothing."""
-    series.write.mode("append").parquet(snapshot_dir)
+        newest, shown = versions.read(session, marks_dir, _MARKS, below=batch_id).first() or (arrived, None)
+        newest = max(newest, arrived)
+        state = versions.read(session, words_dir, _WORDS, below=batch_id)
+        messages = decode_parsed(distinct_messages(batch)).join(state.select("msg_offset").distinct(), "msg_offset", "left_anti")
+        words = state.unionByName(trends.words(messages, keep=("ingest_ts",))
+                                  .groupBy("msg_offset", "ingest_ts", "word").agg(F.count(F.lit(1)).alias("count")))
+        if shown is not None:
+            words = words.where(F.unix_micros("ingest_ts") >= shown - _SPAN)
+        folder = versions.write(words, words_dir, batch_id)
+        superseded[words_dir].add(folder)
+        panes = trends.pane_counts(session.read.schema(_WORDS).parquet(folder), F.sum("count"))
+        end = trends.latest_full_window(panes, upto=(newest // _STEP + 1) * _STEP)
+        if end is not None:
+            start = F.unix_micros("pane_start")
+            counts = panes.where((start >= end - _SPAN) & (start < end)).groupBy("word").agg(F.sum("count").alias("count"))
+            ranked = trends.ranks_between(counts).withColumn("window_end", F.timestamp_micros(F.lit(end)))
+            superseded[snapshot_dir].add(publish_snapshot(trends.as_series(ranked), snapshot_dir))
+        superseded[marks_dir].add(versions.write(session.createDataFrame([(newest, end)], _MARKS), marks_dir, batch_id))
+
+    drain(read_topic_stream(spark, topic_path).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
+
+
+def publish_snapshot(series: DataFrame, snapshot_dir: str) -> str | None:
+    """Replace the published ranking by ``series``, one row of at most forty words.
+
+    An empty ranking changes nothing.  Returns the folder that was written.
+    """
+    row = series.first()
+    if row is None:
+        return None
+    return versions.write(series.sparkSession.createDataFrame([row], _SNAPSHOT), snapshot_dir)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The published ranking with the greatest window end, as one row."""
-    schema = "window_end timestamp, labels array<string>, count array<bigint>"
-    if not fs.has_data(spark, snapshot_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_dir).orderBy(F.desc("window_end")).limit(1)
+    """The ranking published last, as one row; none if there is none yet."""
+    return versions.read(spark, snapshot_dir, _SNAPSHOT)

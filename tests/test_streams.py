@@ -37,8 +37,7 @@ def test_topic_stream_has_every_offset_once(spark, sf001, work_dir):
 
 def test_hot_words_stream_equals_batch_snapshot(spark, sf001, work_dir):
     _split_topic(spark, sf001 + "/parsed_news.parquet", work_dir + "/parsed")
-    hot_words_stream.run(spark, work_dir + "/parsed", work_dir + "/panes", work_dir + "/snap",
-                         work_dir + "/marks", work_dir + "/cp")
+    hot_words_stream.run(spark, work_dir + "/parsed", work_dir + "/state", work_dir + "/snap", work_dir + "/cp")
     streamed = hot_words_stream.read_snapshot(spark, work_dir + "/snap").collect()
     # the window ending at the first slide boundary after the newest message
     batch = trends.hot_words_series(spark, sf001).collect()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsflow.plans import ingest, store as store_jobs, streams, trends
+from newsflow.schemas import STORED_ARTICLE
 from newsflow.streaming import dedup_stream
 from topics_made_up import messages
 
@@ -56,6 +57,15 @@ def test_merged_store_is_written_and_a_rerun_changes_nothing(spark, sf001, work_
     assert {r.article_id: r for r in once} == {r.article_id: r for r in again}
 
 
+def test_an_article_with_a_new_date_is_stored_once(spark, work_dir):
+    spark.createDataFrame([], STORED_ARTICLE).write.parquet(f"{work_dir}/news_store.parquet")
+    for day, start in (("2020-10-18", 0), ("2020-10-20", 1)):
+        value = json.dumps({**GOOD, "publishedAt": f"{day}T00:00:00Z", "content": ["text"]})
+        messages(spark, [value], start=start).write.mode("append").parquet(f"{work_dir}/parsed_news.parquet")
+        rows = store_jobs.store_upsert(spark, work_dir, store_dir=f"{work_dir}/merged").collect()
+        assert [(r.title, str(r.published_date)) for r in rows] == [("Rates rise", day)]
+
+
 def test_an_empty_ranking_keeps_the_snapshot(spark, work_dir):
     schema = "window_end timestamp, labels array<string>, count array<bigint>"
     row = spark.sql("select timestamp'2024-05-06 00:15:00' window_end, array('a') labels, array(3L) count")
