@@ -171,8 +171,8 @@ LABEL_NAMES_SQL = """
 
 
 def grid_search(spark: SparkSession, base_dir: str, grid=None, model_dir: str | None = None) -> DataFrame:
-    """Cross-validated accuracy of every (k, depth, trees) setting on the
-    training share; the best is refitted and saved under ``model_dir``."""
+    """Cross-validated accuracy of every (k, depth, trees) setting of ``grid`` on
+    the training share; the best is refitted there and saved under ``model_dir``."""
     from newsflow.operators import grid as grid_ops
     train, _ = training.split(prepared_rows(spark, base_dir), SPLIT_SEED)
     model_dir = model_dir or scratch_path(spark, "topic-model-best")
