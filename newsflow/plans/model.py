@@ -83,10 +83,12 @@ def svd_features(spark: SparkSession, base_dir: str, k: int = tm.DEFAULT_K) -> D
 
 def fitted_model(spark: SparkSession, base_dir: str, k: int = 100, depth: int = 4, trees: int = 20,
                  seed: int = SPLIT_SEED):
-    """``(model, train, held_out)``, fitted once per application and input."""
-    key = (spark.sparkContext.applicationId, base_dir, k, depth, trees, seed)
+    """``(model, train, held_out)``, fitted once per application and content of the training rows."""
+    rows = prepared_rows(spark, base_dir)
+    content = tuple(rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("row_id", "text", "label"))).first())
+    key = (spark.sparkContext.applicationId, base_dir, content, k, depth, trees, seed)
     if key not in _FITTED:
-        train, held = training.split(prepared_rows(spark, base_dir), seed)
+        train, held = training.split(rows, seed)
         train, held = train.cache(), held.cache()
         _FITTED[key] = (tm.fit(train, k=k, depth=depth, trees=trees), train, held)
     return _FITTED[key]
