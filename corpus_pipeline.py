@@ -66,11 +66,16 @@ def without_passages_seen_earlier(spark: SparkSession, docs: DataFrame, base_dir
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Bring sources to their weights and documents into training order; a document may come twice."""
-    rows = numbered(docs).withColumnRenamed("row", "doc_id")
-    sizes = rows.select("doc_id", "doc.source", word_count("doc.text").alias("size"))
-    plan = plan_mix(sizes, curriculum(docs), share=1.5, max_repeats=2.0)
-    return in_training_order(rows, plan, "position").select("doc.*", "position")
+    """Bring sources to their weights and documents into training order; a document may come twice.
+
+    The mix is planned on numbers, ids and sizes; texts only move to meet their positions.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("read"), F.struct("*").alias("doc")), "documents-to-mix")
+    sizes = with_global_position(rows.select("read", "doc.doc_id", "doc.source", word_count("doc.text").alias("size")),
+                                 [F.asc_nulls_last("doc_id"), F.asc("read")], "row")
+    plan = plan_mix(sizes.select(F.col("row").alias("doc_id"), "source", "size"), curriculum(docs), share=1.5, max_repeats=2.0)
+    placed = plan.join(sizes.select("row", "read"), F.col("doc_id") == F.col("row")).select(F.col("read").alias("doc_id"), "positions")
+    return in_training_order(rows.withColumnRenamed("read", "doc_id"), placed, "position").select("doc.*", "position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
