@@ -11,11 +11,11 @@ _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _DOCUMENTS = 2_000
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Make this package importable in Python workers and keep their batches small."""
+def prepare_workers(spark: SparkSession, documents: int = _DOCUMENTS) -> None:
+    """Make this package importable in Python workers and keep their batches small: ``documents`` rows, or fewer if set before."""
     ship_package(spark)
-    if int(spark.conf.get(_BATCH)) > _DOCUMENTS:
-        spark.conf.set(_BATCH, str(_DOCUMENTS))
+    if int(spark.conf.get(_BATCH)) > documents:
+        spark.conf.set(_BATCH, str(documents))
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:
