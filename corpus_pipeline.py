@@ -17,7 +17,7 @@ from newsflow.llm.mixing import in_training_order, plan_mix
 from newsflow.llm.near_duplicates import near_duplicates
 from newsflow.llm.packing import pack, token_pieces
 from newsflow.llm.passages import without_repeated_words
-from newsflow.llm.staging import written
+from newsflow.llm.staging import prepare_workers, written
 from newsflow.llm.tokens import default_tokenizer
 from newsflow.llm.words import word_count
 from newsflow.operators.ranking import with_global_position
@@ -38,6 +38,8 @@ def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Without any label there is nothing to learn from, so missing labels stay missing.
     """
+    # the stages share their Python workers, which keep the memory that their largest batch took
+    prepare_workers(spark, documents=500)
     model = fit_languages(docs.select("text", "lang"))
     if not model.languages:
         return with_letters(docs)
