@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.session import scratch_path, ship_package
@@ -29,3 +31,13 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nobody holds any more.
+
+    It does so when the JVM collects garbage, which a driver with much free
+    memory may put off for long.  Meant for between the stages of a long job.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
