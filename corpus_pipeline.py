@@ -17,7 +17,7 @@ from newsflow.llm.mixing import in_training_order, plan_mix
 from newsflow.llm.near_duplicates import near_duplicates
 from newsflow.llm.packing import pack, token_pieces
 from newsflow.llm.passages import without_repeated_words
-from newsflow.llm.staging import prepare_workers, written
+from newsflow.llm.staging import prepare_workers, release_shuffles, written
 from newsflow.llm.tokens import default_tokenizer
 from newsflow.llm.words import word_count
 from newsflow.operators.ranking import with_global_position
@@ -50,6 +50,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    release_shuffles(spark)
     rows = numbered(docs)
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), width=5, percent=80)
     copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row"))
@@ -58,6 +59,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def without_passages_seen_earlier(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document has; drop what has nothing left."""
+    release_shuffles(spark)
     rows = numbered(docs)
     clean = (without_repeated_words(rows.select(F.col("row").alias("doc_id"), "doc.text"), words=50)
              .where("n_words = 0 or n_removed < n_words").select(F.col("doc_id").alias("row"), "clean_text"))
@@ -72,6 +74,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
     The mix is planned on numbers, ids and sizes; texts only move to meet their positions.
     """
+    release_shuffles(spark)
     rows = written(docs.select(F.monotonically_increasing_id().alias("read"), F.struct("*").alias("doc")), "documents-to-mix")
     sizes = with_global_position(rows.select("read", "doc.doc_id", "doc.source", word_count("doc.text").alias("size")),
                                  [F.asc_nulls_last("doc_id"), F.asc("read")], "row")
@@ -82,6 +85,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack all tokens into sequences of 1,024, numbered in training order."""
+    release_shuffles(spark)
     pieces = token_pieces(docs, default_tokenizer(), length=1024, order="position")
     return pack(pieces, capacity=1024, order="position").drop("position")
 
