@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from newsflow.functions.timefmt import parse_published_at, utc_date
+from newsflow.schemas import FEED_RESPONSE
 from newsflow.session import scratch_path
-from newsflow.sources import feeds, topics
+from newsflow.sources import feeds, fs, topics
 from newsflow.sources.tables import read_table
+from newsflow.streaming import feed_files
 
 # The publishers the enrichment job has extraction rules for.
 SUPPORTED_PUBLISHERS = ("fox-news", "techcrunch", "reuters")
@@ -18,6 +20,17 @@ def feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.ingest(read_table(spark, base_dir, "feed_responses")).drop("fetched_at")
 
 
+def feed_files_ingest(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every article of the response files below ``feed_dir``, published to the
+    raw topic on the way.  The same ``out_dir`` again reads only new files."""
+    out_dir = out_dir or scratch_path(spark, "feed-files")
+    feed_files.run(spark, feed_dir, out_dir)
+    articles = f"{out_dir}/articles"
+    if not fs.has_data(spark, articles):
+        return feeds.ingest(spark.createDataFrame([], FEED_RESPONSE)).drop("fetched_at")
+    return spark.read.parquet(articles).drop("fetched_at", "batch_id")
+
+
 def feed_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """All publishers' articles as one sequence, duplicates kept."""
     return feeds.unnest(read_table(spark, base_dir, "feed_responses")).select(

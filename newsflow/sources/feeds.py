@@ -1,32 +1,33 @@
-"""Landed feed responses: one JSON document per poll of a publisher's feed,
+"""Landed feed responses: one JSON object per poll of a publisher's feed,
 each holding a list of raw articles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
+from newsflow.functions.jsoncodec import is_complete_object
 from newsflow.operators.ranking import with_global_position
 from newsflow.schemas import FEED_RESPONSE
 
 ARTICLE_COLUMNS = ("source", "author", "title", "description", "url", "urlToImage",
                    "publishedAt", "content")
-
-
-def read_feed_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read landed response files (JSON, one response per file) with the
-    declared nested schema.  Returns ``(responses, unparsed)``: files that do
-    not parse are set aside with their text instead of failing the job."""
-    schema = T.StructType(FEED_RESPONSE.fields + [T.StructField("_corrupt_record", T.StringType())])
-    df = (spark.read.schema(schema)
-          .option("multiLine", "true")
-          .option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .json(path)
-          .withColumn("_file", F.input_file_name()))
-    df = df.cache()
-    bad = df.where(F.col("_corrupt_record").isNotNull()).select("_file", "_corrupt_record")
-    good = df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record", "_file")
-    return good, bad
+_BROKEN = "_broken"
+
+
+def parse_responses(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split lines ``(file, text)`` into ``(responses, unparsed)``.
+
+    A line is a response if it is one complete JSON object whose fields have the
+    declared types; fields that are missing are null.  Other lines are set aside as
+    they came.  Blank lines are neither.
+    """
+    schema = T.StructType([*FEED_RESPONSE.fields, T.StructField(_BROKEN, T.StringType())])
+    response = F.from_json("text", schema, {"columnNameOfCorruptRecord": _BROKEN})
+    parsed = (lines.where(F.trim("text") != "")
+              .withColumn("response", F.when(is_complete_object(F.col("text")), response)))
+    fits = F.col("response").isNotNull() & F.col(f"response.{_BROKEN}").isNull()
+    responses = parsed.where(fits).select(*[f"response.{name}" for name in FEED_RESPONSE.fieldNames()])
+    return responses, parsed.where(~fits).select("file", "text")
 
 
 def unnest(responses: DataFrame) -> DataFrame:

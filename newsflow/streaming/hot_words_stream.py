@@ -30,7 +30,8 @@ _SNAPSHOT = "window_end timestamp, labels array<string>, count array<bigint>"
 
 
 def run(spark: SparkSession, topic_path: str, state_dir: str, snapshot_dir: str, checkpoint_dir: str,
-        trigger: str = "1 second") -> None:
+        trigger: str = "1 second", until=drain):
+    """Keep the published ranking current.  Stops at the end of the topic, or keeps running with ``until=start``."""
     words_dir, marks_dir = f"{state_dir}/words", f"{state_dir}/marks"
     superseded = {path: versions.Superseded(spark) for path in (words_dir, marks_dir, snapshot_dir)}
 
@@ -58,7 +59,7 @@ def run(spark: SparkSession, topic_path: str, state_dir: str, snapshot_dir: str,
             superseded[snapshot_dir].add(publish_snapshot(trends.as_series(ranked), snapshot_dir))
         superseded[marks_dir].add(versions.write(session.createDataFrame([(newest, end)], _MARKS), marks_dir, batch_id))
 
-    drain(read_topic_stream(spark, topic_path).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
+    return until(read_topic_stream(spark, topic_path).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
 
 
 def publish_snapshot(series: DataFrame, snapshot_dir: str) -> str | None:

@@ -54,8 +54,9 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def index(spark: SparkSession, topic_path: str, store_dir: str, rejects_dir: str,
-          checkpoint_dir: str, trigger: str = "1 second") -> None:
-    """Strictly validated, unlabelled indexing of the parsed topic."""
+          checkpoint_dir: str, trigger: str = "1 second", until=drain):
+    """Strictly validated, unlabelled indexing of the parsed topic.  Stops at its
+    end, or keeps running with ``until=start``."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         msgs = validate.validate(distinct_messages(batch))
         msgs = decode_parsed(msgs)
@@ -65,7 +66,7 @@ def index(spark: SparkSession, topic_path: str, store_dir: str, rejects_dir: str
         write_batch(bad, rejects_dir, batch_id)
         write_changes(_rows_with_offset(good), store_dir, batch_id)
 
-    drain(read_topic_stream(spark, topic_path).dropDuplicates(["msg_offset"]).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
+    return until(read_topic_stream(spark, topic_path).dropDuplicates(["msg_offset"]).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
 
 
 def label(spark: SparkSession, topic_path: str, store_dir: str, checkpoint_dir: str, model,
