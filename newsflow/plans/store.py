@@ -88,7 +88,7 @@ def news_page(spark: SparkSession, base_dir: str, page: int = 1) -> DataFrame:
                             "publishedAt", "description", "url")
 
 
-def _default_query(store: DataFrame) -> str:
+def default_query(store: DataFrame) -> str:
     """The title of the newest article: "more on the latest story"."""
     row = _newest_first(store.where(F.col("title").isNotNull()), 1).select("title").first()
     return row[0] if row else ""
@@ -98,16 +98,21 @@ def search_content(spark: SparkSession, base_dir: str, query: str | None = None)
     """Every article whose body holds any query term, with the number of
     distinct terms it holds."""
     store = news_store(spark, base_dir)
-    query = _default_query(store) if query is None else query
+    query = default_query(store) if query is None else query
     return search.search_content(store, query)
 
 
+def newest_hits(store: DataFrame, hits: DataFrame) -> DataFrame:
+    """The listing of the 15 newest articles among ``hits`` (``article_id``)."""
+    return _listing_columns(_newest_first(store.join(hits, "article_id", "left_semi"), PAGE_SIZE))
+
+
 def news_search(spark: SparkSession, base_dir: str, query: str | None = None) -> DataFrame:
     """The 15 newest articles matching the query."""
     store = news_store(spark, base_dir)
-    query = _default_query(store) if query is None else query
+    query = default_query(store) if query is None else query
     hits = search.search_content(store, query).select("article_id")
-    return _listing_columns(_newest_first(store.join(hits, "article_id", "left_semi"), PAGE_SIZE))
+    return newest_hits(store, hits)
 
 
 def search_field_ranked(spark: SparkSession, base_dir: str, query: str | None = None) -> DataFrame:
