@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from newsflow.functions.timefmt import parse_published_at, utc_date
 from newsflow.schemas import FEED_RESPONSE
 from newsflow.session import scratch_path
-from newsflow.sources import feeds, fs, topics
+from newsflow.sources import feeds, topics
 from newsflow.sources.tables import read_table
 from newsflow.streaming import feed_files
 
@@ -25,10 +25,10 @@ def feed_files_ingest(spark: SparkSession, feed_dir: str, out_dir: str | None =
     raw topic on the way.  The same ``out_dir`` again reads only new files."""
     out_dir = out_dir or scratch_path(spark, "feed-files")
     feed_files.run(spark, feed_dir, out_dir)
-    articles = f"{out_dir}/articles"
-    if not fs.has_data(spark, articles):
-        return feeds.ingest(spark.createDataFrame([], FEED_RESPONSE)).drop("fetched_at")
-    return spark.read.parquet(articles).drop("fetched_at", "batch_id")
+    articles = feed_files.read_articles(spark, out_dir)
+    if articles is None:
+        articles = feeds.ingest(spark.createDataFrame([], FEED_RESPONSE))
+    return articles.drop("fetched_at")
 
 
 def feed_union(spark: SparkSession, base_dir: str) -> DataFrame:

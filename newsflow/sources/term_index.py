@@ -1,10 +1,11 @@
 """The stored inverted index of article bodies, which grows by segments.
 
-Each batch of new or changed articles adds a segment of two tables: ``postings``
-``(term, article_id, msg_offset, tf)``, sorted by term so that a lookup skips the
-parts of files whose term range cannot hold it, and ``articles``
+Each batch of new or changed articles adds a segment, which is files of two tables:
+``postings`` ``(term, article_id, msg_offset, tf)``, sorted by term so that a lookup
+skips the parts of files whose term range cannot hold it, and ``articles``
 ``(article_id, msg_offset)``.  Segments are never changed.  A changed article is in
-several of them, and only the entries of its newest message count.
+several of them, and only the entries of its newest message count.  A batch that is
+repeated after a stop adds copies of its entries, which change no answer.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ _POSTINGS = "term string, article_id string, msg_offset long, tf long"
 _ARTICLES = "article_id string, msg_offset long"
 
 
-def add_segment(articles: DataFrame, index_dir: str, segment: int) -> None:
-    """Index ``articles`` (``article_id, msg_offset, content``; one row per id).
-    The same ``segment`` again replaces what it held."""
+def add_segment(articles: DataFrame, index_dir: str) -> None:
+    """Index ``articles`` (``article_id, msg_offset, content``; one row per id)."""
     terms = search.term_index(articles).join(articles.select("article_id", "msg_offset"), "article_id")
     (terms.select("term", "article_id", "msg_offset", "tf").repartitionByRange("term").sortWithinPartitions("term", "article_id")
-     .write.mode("overwrite").parquet(f"{index_dir}/postings/segment={segment}"))
-    articles.select("article_id", "msg_offset").write.mode("overwrite").parquet(f"{index_dir}/articles/segment={segment}")
+     .write.mode("append").parquet(f"{index_dir}/postings"))
+    articles.select("article_id", "msg_offset").write.mode("append").parquet(f"{index_dir}/articles")
 
 
 def find(spark: SparkSession, index_dir: str, query: str | None) -> DataFrame:

@@ -7,22 +7,35 @@ checkpoint remembers it.  Under one output folder the job keeps
 * ``articles``: the same articles with the response they came in;
 * ``unparsed``: lines that are not a response, with their text and file.
 
-A batch that is repeated after a stop gets the same numbers and replaces what it
-had written, so no article is published twice under two offsets.
+A batch that is repeated after a stop gets the same numbers and writes only what
+it had not finished, so no article is published under two offsets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from newsflow.sources import feeds, topics, versions
-from newsflow.streaming.dedup_stream import write_batch
+from newsflow.sources import feeds, fs, topics, versions
 from newsflow.streaming.runner import drain
 
-UNPARSED = "file string, text string"
 _LAST = "last_seq long"
 
 
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write a batch's folder unless an earlier try has finished it."""
+    if not fs.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("append").parquet(folder)
+
+
+def read_articles(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """All published articles with their response; None if there is no batch yet.
+
+    A write that was cut off and repeated may hold a number twice.
+    """
+    folder = f"{out_dir}/articles"
+    return spark.read.parquet(folder).drop("batch_id").dropDuplicates(["seq"]) if fs.has_data(spark, folder) else None
+
+
 def run(spark: SparkSession, feed_dir: str, out_dir: str, trigger: str = "1 second", until=drain):
     """Publish the responses below ``feed_dir``.
 
@@ -35,13 +48,14 @@ def run(spark: SparkSession, feed_dir: str, out_dir: str, trigger: str = "1 seco
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         responses, unparsed = feeds.parse_responses(batch)
-        write_batch(unparsed, f"{out_dir}/unparsed", batch_id)
+        write_once(unparsed, f"{out_dir}/unparsed/batch_id={batch_id}")
         before = versions.read(session, last_dir, _LAST, below=batch_id).first()
         last = before["last_seq"] if before else 0
         articles = feeds.ingest(responses).withColumn("seq", F.col("seq") + last)
-        write_batch(articles, f"{out_dir}/articles", batch_id)
-        written = session.read.schema(articles.schema).parquet(f"{out_dir}/articles/batch_id={batch_id}")
-        topics.publish(topics.to_messages(written, "raw"), f"{out_dir}/raw_topic", batch_id)
+        folder = f"{out_dir}/articles/batch_id={batch_id}"
+        write_once(articles, folder)
+        written = session.read.schema(articles.schema).parquet(folder).dropDuplicates(["seq"])
+        write_once(topics.to_messages(written, "raw"), f"{out_dir}/raw_topic/batch={batch_id}")
         superseded.add(versions.write(session.createDataFrame([(last + written.count(),)], _LAST), last_dir, batch_id))
 
     lines = (spark.readStream.option("recursiveFileLookup", "true").text(feed_dir)

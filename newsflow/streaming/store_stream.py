@@ -43,7 +43,7 @@ def write_changes(rows: DataFrame, store_dir: str, batch_id: int, index_dir: str
     if index_dir:
         # decoded once for both; a lost executor's part is decoded again
         rows = rows.persist()
-        term_index.add_segment(rows, index_dir, batch_id)
+        term_index.add_segment(rows, index_dir)
     (rows.withColumn("batch_id", F.lit(batch_id))
      .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("published_date", "batch_id").parquet(store_dir))

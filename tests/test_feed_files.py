@@ -8,6 +8,7 @@ from newsflow.plans import feeds
 from newsflow.sources import topics
 from newsflow.streaming import feed_files
 from newsflow.streaming.runner import start
+from topics_made_up import forget_last_commit
 
 
 def response(number, titles, **changed):
@@ -39,7 +40,10 @@ def test_new_files_are_read_once_and_broken_lines_kept(spark, work_dir):
     assert sorted(r.text for r in unparsed) == sorted(broken) and all(r.file.endswith("/a.json") for r in unparsed)
     land(landed, "c.json", response(0, ["late"]))
     assert feeds.feed_files_ingest(spark, landed, out).count() == 4
-    assert titles(spark, out) == [(1, "raw", "a"), (2, "raw", "b"), (3, "raw", None), (4, "raw", "late")]
+    everything = [(1, "raw", "a"), (2, "raw", "b"), (3, "raw", None), (4, "raw", "late")]
+    assert titles(spark, out) == everything
+    forget_last_commit(out + "/checkpoint")
+    assert feeds.feed_files_ingest(spark, landed, out).count() == 4 and titles(spark, out) == everything
 
 
 def test_no_files_give_no_articles(spark, work_dir):

@@ -6,7 +6,7 @@ from newsflow.operators import search
 from newsflow.plans import streams
 from newsflow.sources import term_index
 from newsflow.streaming import store_stream
-from topics_made_up import messages
+from topics_made_up import forget_last_commit, messages
 
 
 def article(title, *paragraphs, day=6):
@@ -34,6 +34,9 @@ def test_search_finds_added_articles_and_forgets_replaced_bodies(spark, work_dir
     store_new(spark, work_dir, "c", [article("wind", "stale")], start=1)
     assert found(spark, work_dir, "wind") == ["new", "wind"]
     assert found(spark, work_dir, "calm") == ["sea"] and found(spark, work_dir, "stale") == []
+    forget_last_commit(work_dir + "/checkpoint")
+    store_new(spark, work_dir, "d", [article("newest", "rises", day=10)], start=30)
+    assert found(spark, work_dir, "rises") == ["newest", "wind"]
     stored = store_stream.read_store(spark, work_dir + "/store")
     for query in ("wind rises tides", "calm solar", "again", "nothing", "", None):
         assert sorted(term_index.find(spark, work_dir + "/index", query).collect()) == sorted(search.search_content(stored, query).collect())
