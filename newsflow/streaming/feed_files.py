@@ -30,10 +30,10 @@ def write_once(rows: DataFrame, folder: str) -> None:
 def read_articles(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """All published articles with their response; None if there is no batch yet.
 
-    A write that was cut off and repeated may hold a number twice.
+    A write that was cut off and repeated may hold copies of rows.
     """
     folder = f"{out_dir}/articles"
-    return spark.read.parquet(folder).drop("batch_id").dropDuplicates(["seq"]) if fs.has_data(spark, folder) else None
+    return spark.read.parquet(folder).drop("batch_id").distinct() if fs.has_data(spark, folder) else None
 
 
 def run(spark: SparkSession, feed_dir: str, out_dir: str, trigger: str = "1 second", until=drain):
@@ -54,7 +54,7 @@ def run(spark: SparkSession, feed_dir: str, out_dir: str, trigger: str = "1 seco
         articles = feeds.ingest(responses).withColumn("seq", F.col("seq") + last)
         folder = f"{out_dir}/articles/batch_id={batch_id}"
         write_once(articles, folder)
-        written = session.read.schema(articles.schema).parquet(folder).dropDuplicates(["seq"])
+        written = session.read.schema(articles.schema).parquet(folder).distinct()
         write_once(topics.to_messages(written, "raw"), f"{out_dir}/raw_topic/batch={batch_id}")
         superseded.add(versions.write(session.createDataFrame([(last + written.count(),)], _LAST), last_dir, batch_id))
 
