@@ -13,16 +13,21 @@ the panes that enter and leave.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from newsflow.operators.ranking import with_global_position
 from newsflow.functions.text import ENGLISH_STOP_WORDS, glue_paragraphs, is_stop_word, split_on_spaces
+from newsflow.session import ship_package
 
 WINDOW_SECONDS = 900
 SLIDE_SECONDS = 6
 SKIP = 10
 TAKE = 40
 _DAY_US = 86_400 * 1_000_000
+_HOUR_US = 3_600 * 1_000_000
 
 
 def words(decoded: DataFrame, stop_words=ENGLISH_STOP_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -156,58 +161,66 @@ def batch_text(decoded: DataFrame, batch_seconds: int = 1) -> DataFrame:
             .select("batch_start", F.array_join(F.col("_m.text"), "").alias("text")))
 
 
+def panes_by_hour(panes: DataFrame) -> DataFrame:
+    """``(hour, pane, word, count)``: every pane with each hour in which windows that hold it end.
 
-def content_segments(panes: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                     slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """``(seg_start, seg_end)`` in epoch microseconds: runs of consecutive
-    window ends over which the set of non-empty panes in the window stays
-    the same.
-
-    A pane ``p`` enters the windows at end ``p + slide`` and leaves at end
-    ``p + window + slide``; between two such breakpoints every window holds
-    the same panes, so it has the same counts.  The next breakpoint is found
-    per day with a window function, and across day ends from a table with
-    one row per day."""
-    step = slide_seconds * 1_000_000
-    span = window_seconds * 1_000_000
-    p = panes.select(F.unix_micros("pane_start").alias("p")).distinct()
-    bps = (p.select((F.col("p") + step).alias("b"))
-           .unionByName(p.select((F.col("p") + span + step).alias("b"))).distinct()
-           .withColumn("day", F.floor(F.col("b") / _DAY_US)))
-    in_day = bps.withColumn("next", F.lead("b").over(Window.partitionBy("day").orderBy("b")))
-    firsts = bps.groupBy("day").agg(F.min("b").alias("first"))
-    # one row per day with data: small, ordered in one task
-    next_day = firsts.select("day", F.lead("first").over(Window.orderBy("day")).alias("next_first"))
-    segs = (in_day.join(F.broadcast(next_day), "day")
-            .select(F.col("b").alias("seg_start"), F.coalesce("next", "next_first").alias("seg_end")))
-    return segs.where(F.col("seg_end").isNotNull())
-
-
-def segment_counts(panes: DataFrame, segments: DataFrame, window_seconds: int = WINDOW_SECONDS,
-                   slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """``(seg_start, seg_end, word, count)``: the word counts of the windows
-    of each segment (those of its first window end).  Panes meet the
-    segments that start within ``[p + slide, p + window]`` through a join on
-    a 900 s time bucket, so each pane visits at most two buckets."""
-    step = slide_seconds * 1_000_000
-    span = window_seconds * 1_000_000
-    seg = segments.withColumn("bucket", F.floor(F.col("seg_start") / span))
-    pc = panes.withColumn("p", F.unix_micros("pane_start"))
-    pc = pc.withColumn("bucket", F.explode(F.array_distinct(F.array(
-        F.floor((F.col("p") + step) / span), F.floor((F.col("p") + span) / span)))))
-    joined = pc.join(seg, "bucket").where(
-        (F.col("seg_start") >= F.col("p") + step) & (F.col("seg_start") <= F.col("p") + span))
-    return joined.groupBy("seg_start", "seg_end", "word").agg(F.sum("count").alias("count"))
-
-
-def ranks_per_segment_window(seg_counts: DataFrame, skip: int = SKIP, take: int = TAKE,
-                             slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """Ranks ``skip + 1`` .. ``skip + take`` of every window, ranked once per
-    segment and repeated for each window end the segment covers."""
-    w = Window.partitionBy("seg_start").orderBy(F.desc("count"), F.asc("word"))
-    ranked = (seg_counts.withColumn("rank", F.row_number().over(w).cast("int"))
-              .where((F.col("rank") > skip) & (F.col("rank") <= skip + take)))
-    step = slide_seconds * 1_000_000
-    ends = F.sequence(F.col("seg_start"), F.col("seg_end") - step, F.lit(step))
-    expanded = ranked.select(F.explode(ends).alias("_end"), "rank", "word", "count")
-    return expanded.select(F.timestamp_micros("_end").alias("window_end"), "rank", "word", "count")
+    A pane lies in the windows of 900 s, so it comes once, or twice near the
+    end of an hour.  ``pane`` is in microseconds.
+    """
+    step, span = SLIDE_SECONDS * 1_000_000, WINDOW_SECONDS * 1_000_000
+    pane = F.unix_micros("pane_start")
+    hours = F.sequence(F.floor((pane + step) / _HOUR_US), F.floor((pane + span) / _HOUR_US))
+    return panes.select(F.explode(hours).alias("hour"), pane.alias("pane"), "word", "count")
+
+
+def ranks_of_hour(hour: int, panes: pa.Table, skip: int = SKIP, take: int = TAKE) -> pa.Table:
+    """Ranks ``skip + 1`` to ``skip + take`` of the windows that end within one hour.
+
+    The window moves over the panes: what enters is added to the counts and
+    what leaves is taken off.  A word's count and its place in the order of
+    words make one number, so the greatest numbers are the first ranks.
+    """
+    step, span = SLIDE_SECONDS * 1_000_000, WINDOW_SECONDS * 1_000_000
+    start, stop = hour * _HOUR_US, (hour + 1) * _HOUR_US
+    coded = panes["word"].combine_chunks().dictionary_encode()
+    order = pc.array_sort_indices(coded.dictionary, order="descending")
+    words, n = coded.dictionary.take(order), len(order)
+    place = np.empty(n, np.int64)
+    place[order.to_numpy()] = np.arange(n)
+    pane = panes["pane"].to_numpy()
+    by_pane = np.argsort(pane, kind="stable")
+    word, change = place[coded.indices.to_numpy()][by_pane], panes["count"].to_numpy()[by_pane] * n
+    times, firsts = np.unique(pane[by_pane], return_index=True)
+    moves: dict[int, list] = {}
+    for time, part in zip(times.tolist(), map(slice, firsts, [*firsts[1:], len(pane)])):
+        moves.setdefault(max(time + step, start), []).append((part, 1))
+        if time + span + step < stop:
+            moves.setdefault(time + span + step, []).append((part, -1))
+    keys, ends = np.arange(n), sorted(moves)
+    found, held = [], []
+    for end, next_end in zip(ends, [*ends[1:], stop]):
+        for part, sign in moves[end]:
+            keys[word[part]] += sign * change[part]
+        top = np.sort(np.partition(keys, max(n - skip - take, 0))[-skip - take:])[::-1][skip:]
+        top = top[top >= n]
+        for window_end in range(end, next_end, step):
+            found.append(top)
+            held.append((window_end, len(top)))
+    top = np.concatenate(found)
+    window_ends, sizes = np.array(held).T
+    rank = np.arange(len(top)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + skip + 1
+    return pa.table({"end": np.repeat(window_ends, sizes), "rank": rank.astype(np.int32),
+                     "word": words.take(pa.array(top % n)), "count": top // n})
+
+
+def ranks_of_windows(panes: DataFrame) -> DataFrame:
+    """``(window_end, rank, word, count)``: ranks 11 to 50 of every window that
+    holds a pane.  The windows that end within one hour are ranked together; a
+    task holds the words of that hour's panes."""
+    ship_package(panes.sparkSession)
+
+    def ranked(key: tuple, hour_panes: pa.Table) -> pa.Table:
+        return ranks_of_hour(key[0].as_py(), hour_panes)
+
+    return (panes_by_hour(panes).groupBy("hour").applyInArrow(ranked, "end long, rank int, word string, count long")
+            .select(F.timestamp_micros("end").alias("window_end"), "rank", "word", "count"))

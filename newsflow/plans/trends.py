@@ -81,12 +81,9 @@ def sliding_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_words_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ranks 11 to 50 of every sliding window that holds data.  Windows that
-    hold the same panes are counted and ranked once."""
+    """Ranks 11 to 50 of every sliding window that holds data."""
     tokens = trends.words(parsed_messages(spark, base_dir), keep=("ingest_ts",))
-    panes = trends.pane_counts(tokens).cache()
-    segments = trends.content_segments(panes)
-    return trends.ranks_per_segment_window(trends.segment_counts(panes, segments))
+    return trends.ranks_of_windows(trends.pane_counts(tokens))
 
 
 def hot_words_snapshot(spark: SparkSession, base_dir: str, snapshot_dir: str | None = None) -> DataFrame:

@@ -81,3 +81,21 @@ def test_sliding_counts_over_midnight(spark, messages):
     found = trends.sliding_counts(panes).collect()
     assert {(r.window_end, r.word): r["count"] for r in found} == expected and len(found) == len(expected)
     assert all(r.window_end - r.window_start == SPAN for r in found)
+
+
+def test_ranks_of_every_window_over_midnight(spark, messages):
+    rows = [(START + dt.timedelta(seconds=at), w) for at, words in messages.values() for w in words]
+    panes = trends.pane_counts(spark.createDataFrame(rows, "ingest_ts timestamp, word string"))
+    expected = {}
+    for k in range(1, 3900 // 6):
+        ranked = ranking(messages, START + STEP * k)
+        expected |= {(START + STEP * k, rank): item for rank, item in enumerate(ranked, 11)}
+    found = trends.ranks_of_windows(panes).collect()
+    assert {(r.window_end, r.rank): (r.word, r["count"]) for r in found} == expected and len(found) == len(expected)
+
+
+def test_ranking_every_window_hands_a_pane_over_twice_at_most(spark):
+    # a window's words are not copied for each of the 150 windows that hold them
+    rows = [(START + STEP * k, f"w{k % 7}") for k in range(600)]
+    panes = trends.pane_counts(spark.createDataFrame(rows, "ingest_ts timestamp, word string"))
+    assert trends.panes_by_hour(panes).groupBy("pane", "word").count().agg({"count": "max"}).first()[0] == 2
