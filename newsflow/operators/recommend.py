@@ -10,23 +10,32 @@ idf ``c = 1 + ln(1.5)``, so no fitting is needed:
     cosine = dot / sqrt((sa + c^2 (Sa - sa)) * (sb + c^2 (Sb - sb)))
 
 Terms are lower-cased runs of two or more word characters of the glued
-paragraphs.  Pairs are found by joining the seeds' terms with the
-candidates' terms on the term, then summed per pair: only pairs that share a
-term are ever materialised, and pairs that share none score 0.
+paragraphs.  The best candidates are found block by block.  Reports that list
+all pairs join the seeds' terms with the candidates' terms instead and sum per
+pair; pairs that share no term score 0.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from newsflow.functions.text import glue_paragraphs, scoring_terms
 from newsflow.schemas import RECOMMENDATION
+from newsflow.session import ship_package
 
 C = 1.0 + math.log(1.5)
 C2 = C * C
 TOP = 5
+#: Articles in one block, about.
+BLOCK = 4_000
+#: Share of a block's candidates from which a term counts as common.
+_COMMON = 0.05
+_SEEDS_AT_ONCE = 128
 
 
 def recent(store: DataFrame, as_of, days: int) -> DataFrame:
@@ -76,26 +85,98 @@ def positive_scores(seed_articles: DataFrame, candidates: DataFrame) -> DataFram
     return scored.select("seed_id", "article_id", (F.col("dot") / denom).cast("double").alias("similarity"))
 
 
+def term_lists(articles: DataFrame) -> DataFrame:
+    """``(article_id, terms)``: every article with its scoring terms and how often it has each; the list may be empty."""
+    terms = articles.select("article_id", F.explode_outer(scoring_terms(glue_paragraphs(F.col("content")))).alias("term"))
+    counted = terms.groupBy("article_id", "term").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    entry = F.when(F.col("term").isNotNull(), F.struct("term", "tf"))
+    return counted.groupBy("article_id").agg(F.collect_list(entry).alias("terms"))
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Row number, term and count of every entry."""
+    lists = lists.combine_chunks()
+    entries = lists.flatten()
+    row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    return row, entries.field("term"), entries.field("tf").to_numpy()
+
+
+def best_of_block(seeds: pa.Table, candidates: pa.Table, k: int = TOP) -> pa.Table:
+    """The ``k`` best of some candidates for each of some seeds, zero scores included.
+
+    The sums over shared terms are products of matrices for the terms that many
+    candidates have, and are added up entry by entry for all other terms.
+    """
+    candidates = candidates.sort_by("article_id")
+    n, k = len(candidates), min(k, len(candidates))
+    row, term, tf = _flat(candidates["terms"])
+    seed_row, seed_term, seed_tf = _flat(seeds["terms"])
+    codes = pa.concat_arrays([term, seed_term]).dictionary_encode()
+    code, seed_code = np.split(codes.indices.to_numpy(), [len(term)])
+    held = np.bincount(code, minlength=len(codes.dictionary))
+    common = held > n * _COMMON
+    column = np.cumsum(common) - 1
+    total, seed_total = np.bincount(row, tf ** 2, n), np.bincount(seed_row, seed_tf ** 2, len(seeds))
+    dense = np.zeros((int(common.sum()), n))
+    dense[column[code[common[code]]], row[common[code]]] = tf[common[code]]
+    dense_held, dense_squares = (dense > 0).astype(float), dense ** 2
+    order = np.argsort(code, kind="stable")
+    row, tf, first = row[order], tf[order], np.cumsum(held) - held
+    found, scores = [], []
+    for start in range(0, len(seeds), _SEEDS_AT_ONCE):
+        size = min(_SEEDS_AT_ONCE, len(seeds) - start)
+        part = slice(*np.searchsorted(seed_row, [start, start + size]))
+        at, of, times = seed_row[part] - start, seed_code[part], seed_tf[part]
+        wide = common[of]
+        own = np.zeros((size, len(dense)))
+        own[at[wide], column[of[wide]]] = times[wide]
+        at, of, times = at[~wide], of[~wide], times[~wide]
+        sizes = held[of]
+        entry = np.arange(sizes.sum()) + np.repeat(first[of] - np.cumsum(sizes) + sizes, sizes)
+        pair, a, b = np.repeat(at * n, sizes) + row[entry], np.repeat(times, sizes), tf[entry]
+        dot, sa, sb = (whole + np.bincount(pair, w, size * n).reshape(size, n) for whole, w in (
+            (own @ dense, a * b), (own ** 2 @ dense_held, a * a), ((own > 0) @ dense_squares, b * b)))
+        norm = np.sqrt((sa + C2 * (seed_total[start:start + size, None] - sa)) * (sb + C2 * (total - sb)))
+        score = np.divide(dot, norm, out=np.zeros_like(dot), where=dot > 0)
+        # the score at 12 decimals, then the smaller id: one number orders both
+        rank = np.rint(score * 1e12).astype(np.int64) * n + np.arange(n)[::-1]
+        best = np.argpartition(rank, n - k, axis=1)[:, n - k:]
+        found.append(best.ravel())
+        scores.append(np.take_along_axis(score, best, 1).ravel())
+    return pa.table({"seed_id": seeds["article_id"].take(pa.array(np.repeat(np.arange(len(seeds)), k))),
+                     "article_id": candidates["article_id"].take(pa.array(np.concatenate(found))),
+                     "similarity": np.concatenate(scores)})
+
+
 def recommend(store: DataFrame, seeds: DataFrame, as_of, days: int = 2, k: int = TOP) -> DataFrame:
     """Top-``k`` recommendations for every seed (``seeds`` has an
     ``article_id`` column) among the articles published after ``as_of -
     days``.
 
-    Positive scores come from the shared-term join.  A seed with fewer than
-    ``k`` positive candidates is filled with zero-score candidates in id
-    order; those can only come from the ``2k`` smallest candidate ids, so the
-    fill joins the seeds with at most ``2k`` rows instead of every candidate.
+    Seeds and candidates are dealt into blocks.  Each pair of blocks is scored
+    in one group, which passes on only the ``k`` best candidates of every seed,
+    so no list of scored pairs is ever stored.
     """
+    ship_package(store.sparkSession)
     seed_articles = store.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
     candidates = recent(store, as_of, days).select("article_id", "content")
-    positives = positive_scores(seed_articles, candidates)
-    lowest_ids = candidates.select("article_id").orderBy("article_id").limit(2 * k)
-    seed_ids = seed_articles.select(F.col("article_id").alias("seed_id"))
-    # at most 2k rows on the broadcast side, whatever the data size
-    zeros = (seed_ids.join(F.broadcast(lowest_ids), how="cross")
-             .join(positives.select("seed_id", "article_id"), ["seed_id", "article_id"], "left_anti")
-             .withColumn("similarity", F.lit(0.0)))
-    return top_k(positives.unionByName(zeros), k)
+    seed_blocks, blocks = (-(-articles.count() // BLOCK) or 1 for articles in (seed_articles, candidates))
+
+    def dealt(articles: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        others = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long")))
+        return (term_lists(articles).select(F.col("article_id").alias("article_id"), F.col("terms").alias("terms"),
+                                            F.pmod(F.xxhash64("article_id"), F.lit(n_own)).alias(own), others.alias(other))
+                .groupBy("seed_block", "block"))
+
+    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"seed_id": pa.array([], pa.string()), "article_id": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
+        return best_of_block(left, right, k)
+
+    scored = (dealt(seed_articles, "seed_block", seed_blocks, "block", blocks)
+              .cogroup(dealt(candidates, "block", blocks, "seed_block", seed_blocks))
+              .applyInArrow(best, "seed_id string, article_id string, similarity double"))
+    return top_k(scored, k)
 
 
 def candidate_pairs(seed_articles: DataFrame, candidates: DataFrame) -> DataFrame:

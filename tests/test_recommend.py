@@ -1,5 +1,7 @@
 import math
+import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
@@ -90,3 +92,21 @@ def test_recency_cutoff_excludes_the_cutoff_day(spark):
     cands = {r.article_id for r in recommend.recent(df, "2020-10-20", 2).collect()}
     assert listed == {f"a{i}" for i, r in enumerate(rows) if r[1]}
     assert cands == {f"a{i}" for i, r in enumerate(rows) if r[2]}
+
+
+def test_blocks_give_the_best_of_all_pairs(spark, monkeypatch):
+    """Common and rare terms, repeated texts and empty ones, over several blocks."""
+    monkeypatch.setattr(recommend, "BLOCK", 15)
+    rng = random.Random(4)
+    contents = [[" ".join(rng.choices(["the", "and", *(f"w{i}" for i in range(60))], [20, 20] + [1] * 60, k=12))] for _ in range(36)]
+    store = _store(spark, contents + contents[:3] + [None, []])
+    expected = recommend.top_k(recommend.pair_scores(store, store)).collect()
+    found = recommend.recommend(store, store, "2020-10-20").collect()
+    assert len(found) == 5 * 41 and set(found) == set(expected)
+
+
+def test_a_block_passes_on_only_the_best(spark):
+    entries = [{"article_id": f"a{i}", "terms": [{"term": "same", "tf": 1.0}]} for i in range(50)]
+    table = pa.Table.from_pylist(entries)
+    best = recommend.best_of_block(table, table)
+    assert len(best) == 50 * 5 and set(best["article_id"].to_pylist()) == {"a0", "a1", "a10", "a11", "a12"}
