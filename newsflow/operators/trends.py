@@ -103,6 +103,7 @@ def word_spans(panes: DataFrame) -> DataFrame:
     held = panes.select("word", "count", (pane + step).alias("enters"), (pane + span + step).alias("leaves"))
     changes = (held.withColumn("day", F.explode(F.sequence(F.floor(F.col("enters") / _DAY_US),
                                                            F.floor((F.col("leaves") - 1) / _DAY_US))))
+               .repartition("word", "day")  # serves the sums and the running counts alike
                .select("word", "day", F.inline(F.array(
                    F.struct(F.greatest("enters", day_start).alias("first_end"), F.col("count").alias("change")),
                    F.struct(F.col("leaves").alias("first_end"), (-F.col("count")).alias("change")))))

@@ -99,3 +99,9 @@ def test_ranking_every_window_hands_a_pane_over_twice_at_most(spark):
     rows = [(START + STEP * k, f"w{k % 7}") for k in range(600)]
     panes = trends.pane_counts(spark.createDataFrame(rows, "ingest_ts timestamp, word string"))
     assert trends.panes_by_hour(panes).groupBy("pane", "word").count().agg({"count": "max"}).first()[0] == 2
+
+
+def test_word_spans_shuffle_the_panes_once(spark):
+    panes = spark.createDataFrame([(START, "word", 1)], "pane_start timestamp, word string, count long")
+    plan = trends.word_spans(panes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
