@@ -44,8 +44,7 @@ def run(spark: SparkSession, topic_path: str, state_dir: str, snapshot_dir: str,
         newest = max(newest, arrived)
         state = versions.read(session, words_dir, _WORDS, below=batch_id)
         messages = decode_parsed(distinct_messages(batch)).join(state.select("msg_offset").distinct(), "msg_offset", "left_anti")
-        words = state.unionByName(trends.words(messages, keep=("ingest_ts",))
-                                  .groupBy("msg_offset", "ingest_ts", "word").agg(F.count(F.lit(1)).alias("count")))
+        words = state.unionByName(words_of_messages(messages))
         if shown is not None:
             words = words.where(F.unix_micros("ingest_ts") >= shown - _SPAN)
         folder = versions.write(words, words_dir, batch_id)
@@ -62,6 +61,15 @@ def run(spark: SparkSession, topic_path: str, state_dir: str, snapshot_dir: str,
     return until(read_topic_stream(spark, topic_path).writeStream.foreachBatch(per_batch), checkpoint_dir, trigger)
 
 
+def words_of_messages(messages: DataFrame) -> DataFrame:
+    """``(msg_offset, ingest_ts, word, count)`` with a row for every occurrence.
+
+    Counts per message would need nearly as many rows and hold them all in
+    memory; words are counted when panes are.
+    """
+    return trends.words(messages, keep=("ingest_ts",)).select("msg_offset", "ingest_ts", "word", F.lit(1).cast("long").alias("count"))
+
+
 def publish_snapshot(series: DataFrame, snapshot_dir: str) -> str | None:
     """Replace the published ranking by ``series``, one row of at most forty words.
 

@@ -105,3 +105,13 @@ def test_word_spans_shuffle_the_panes_once(spark):
     panes = spark.createDataFrame([(START, "word", 1)], "pane_start timestamp, word string, count long")
     plan = trends.word_spans(panes)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_words_are_kept_without_gathering_those_of_a_message(spark):
+    messages = spark.createDataFrame([(1, START, ["storm hits storm", " the coast"]), (2, START, None)],
+                                     "msg_offset long, ingest_ts timestamp, content array<string>")
+    words = hot_words_stream.words_of_messages(messages)
+    assert sorted((r.msg_offset, r.word, r["count"]) for r in words.collect()) == [
+        (1, "coast", 1), (1, "hits", 1), (1, "storm", 1), (1, "storm", 1)]
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
