@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -184,42 +185,21 @@ def _aligned(aligner: Aligner, texts: pa.Array) -> Iterator[Aligned]:
         yield from aligner.align(texts[start:start + _AT_ONCE].to_pylist())
 
 
-def linked_ids(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
-    """In how many documents each pair of ids is linked: ``a, b, documents, best``.
+def linked_ids(aligned: DataFrame) -> DataFrame:
+    """In how many documents each pair of ids is linked: ``pair, documents, best``.
 
-    ``best`` marks the pairs that are the most frequent of their ``a``, ties included.
+    ``aligned`` has each document's distinct ``pairs``.  ``best`` marks those
+    that are the most frequent of their A id, ties included.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    files = spark.sparkContext.broadcast(_files(spark, tokenizer, pieces))
+    counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("documents"))
+    # an id of A is linked with at most as many ids as B has
+    of_a = Window.partitionBy(F.shiftright("pair", _SHIFT))
+    return counts.withColumn("best", F.col("documents") == F.max("documents").over(of_a))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
-        documents = np.zeros(0, np.int64)
-
-        def found() -> pa.RecordBatch:
-            held = documents > 0
-            return pa.RecordBatch.from_arrays([pa.array(aligner.pairs[:len(documents)][held]), pa.array(documents[held])],
-                                              names=["pair", "documents"])
-
-        for batch in batches:
-            for text in _aligned(aligner, batch.column(0)):
-                if len(documents) < len(aligner.pairs):
-                    documents = np.concatenate([documents, np.zeros(len(aligner.pairs) - len(documents), np.int64)])
-                # a document counts once: of equal numbers one is added, as numpy adds to each place once
-                documents[text.links] += 1
-            if aligner.full:
-                yield found()
-                aligner.forget()
-                documents = documents[:0]
-        yield found()
 
-    counts = (docs.select("text").where("text is not null").mapInArrow(counted, "pair long, documents long")
-              .groupBy("pair").agg(F.sum("documents").alias("documents")))
-    # an id of A is linked with at most as many ids as B has
-    of_a = Window.partitionBy("a")
-    return (counts.select(F.shiftright("pair", _SHIFT).cast("int").alias("a"), F.col("pair").bitwiseAND(F.lit((1 << _SHIFT) - 1)).cast("int").alias("b"), "documents")
-            .withColumn("best", F.col("documents") == F.max("documents").over(of_a)))
+def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
+    offsets = np.r_[0, np.cumsum([len(part) for part in parts])].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, kind), *parts])))
 
 
 def _files(spark, tokenizer: str, pieces: str) -> tuple[str, bytes]:
@@ -246,47 +226,55 @@ def align_tokens(docs: DataFrame, tokenizer: str, pieces: str, looked_up: int =
     most frequent ones; the others are joined.  It changes the speed, never a result.
     """
     spark = docs.sparkSession
-    linked = written(linked_ids(docs, tokenizer, pieces), "linked-ids")
-    pair = F.shiftleft(F.col("a").cast("long"), _SHIFT) + F.col("b")
-    frequent = (linked.orderBy(F.desc("documents"), "a", "b").limit(looked_up)
-                .select(pair.alias("pair"), "documents", "best").toArrow().sort_by("pair"))
-    shared = spark.sparkContext.broadcast((_files(spark, tokenizer, pieces),
-                                           *(frequent[name].to_numpy() for name in ("pair", "documents", "best"))))
-    numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-
-    @arrow_udf(f"struct<{','.join(f'{n}:long' for n in numbers)},groups:string,rest:array<long>>")
+    prepare_workers(spark)
+    files = spark.sparkContext.broadcast(_files(spark, tokenizer, pieces))
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    numbers = [*sizes, "n_best", "count_sum"]
+
+    @arrow_udf(f"struct<{','.join(f'{n}:long' for n in sizes)},groups:string,pairs:array<long>,times:array<int>>")
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        files, pairs, documents, best = shared.value
-        aligner = Aligner(*files)
-        known = (np.empty(0, np.int64), np.empty(0, bool))
+        aligner = Aligner(*files.value)
         for texts in batches:
-            rows, written_out, rest = [], [], []
+            rows, written_out, pairs, times = [], [], [], []
             for text in _aligned(aligner, texts):
-                if len(known[0]) < len(aligner.pairs):
-                    new = aligner.pairs[len(known[0]):]
-                    at = np.minimum(np.searchsorted(pairs, new), max(len(pairs) - 1, 0))
-                    held = pairs[at] == new
-                    known = (np.concatenate([known[0], np.where(held, documents[at], 0)]), np.concatenate([known[1], held & best[at]]))
-                count = known[0][text.links]
-                rows.append((text.n_a, text.n_b, text.n_groups, len(text.links), known[1][text.links].sum(), count.sum()))
+                links, repeats = np.unique(text.links, return_counts=True)
+                rows.append((text.n_a, text.n_b, text.n_groups, len(text.links)))
                 written_out.append(text.groups)
-                rest.append(aligner.pairs[text.links[count == 0]])
-            columns = np.array(rows, np.int64).reshape(len(rows), len(numbers)).T
-            offsets = np.r_[0, np.cumsum([len(r) for r in rest])].astype(np.int32)
-            yield pa.StructArray.from_arrays(
-                [*map(pa.array, columns), pa.array(written_out, pa.string()),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *rest])))],
-                names=[*numbers, "groups", "rest"])
+                pairs.append(aligner.pairs[links])
+                times.append(repeats.astype(np.int32))
+            columns = np.array(rows, np.int64).reshape(len(rows), len(sizes)).T
+            yield pa.StructArray.from_arrays([*map(pa.array, columns), pa.array(written_out, pa.string()),
+                                              _lists(pairs, np.int64), _lists(times, np.int32)],
+                                             names=[*sizes, "groups", "pairs", "times"])
             if aligner.full:
                 aligner.forget()
-                known = (known[0][:0], known[1][:0])
 
     own = F.struct(*(F.col(name) for name in docs.columns if name not in ("text", "groups", *numbers)))
-    rows = written(docs.select(own.alias("own"), aligned(F.coalesce("text", F.lit(""))).alias("found"))
-                   .select("own", *(f"found.{n}" for n in numbers), groups(F.col("found.groups")).alias("groups"), "found.rest")
-                   .withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    # tokenising is most of the work, so the links are kept until all documents are counted
+    texts = written(docs.select(own.alias("own"), aligned(F.coalesce("text", F.lit(""))).alias("found"))
+                    .select("own", *(f"found.{n}" for n in sizes), groups(F.col("found.groups")).alias("groups"), "found.pairs", "found.times"),
+                    "aligned-tokens")
+    linked = written(linked_ids(texts), "linked-ids")
+    frequent = linked.orderBy(F.desc("documents"), "pair").limit(looked_up).toArrow().sort_by("pair")
+    shared = spark.sparkContext.broadcast(tuple(frequent[name].to_numpy() for name in ("pair", "documents", "best")))
+
+    @arrow_udf("struct<n_best:long,count_sum:long,rest:array<long>>")
+    def counted(pairs: pa.Array, times: pa.Array) -> pa.Array:
+        known, documents, best = shared.value
+        pair, repeats = pairs.flatten().to_numpy(), times.flatten().to_numpy()
+        ends = np.cumsum(pc.list_value_length(pairs).to_numpy())
+        at = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
+        held = known[at] == pair
+        sums = [np.diff(np.r_[0, np.cumsum(np.where(held, of[at], 0) * repeats)][np.r_[0, ends]]) for of in (best, documents)]
+        left = np.where(held, 0, repeats)
+        offsets = np.r_[0, np.cumsum(left)][np.r_[0, ends]].astype(np.int32)
+        return pa.StructArray.from_arrays([*map(pa.array, sums), pa.ListArray.from_arrays(offsets, pa.array(np.repeat(pair, left)))],
+                                          names=["n_best", "count_sum", "rest"])
+
+    rows = written(texts.select("own", *sizes, "groups", counted("pairs", "times").alias("found"))
+                   .select("own", *sizes, "groups", "found.*").withColumn("row", F.monotonically_increasing_id()), "counted-links")
     left = (rows.select("row", F.explode("rest").alias("pair")).groupBy("row", "pair").agg(F.count(F.lit(1)).alias("times"))
-            .join(linked.select(pair.alias("pair"), "documents", "best"), "pair")
+            .join(linked, "pair")
             .groupBy("row").agg(F.sum(F.col("times") * F.col("documents")).alias("more"),
                                 F.sum(F.when(F.col("best"), F.col("times"))).alias("more_best")))
     return (rows.join(left, "row", "left")

@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsflow.llm import jobs
@@ -97,3 +98,15 @@ def test_other_columns_and_empty_tables(spark, nothing):
     row = align_tokens(docs, default_tokenizer(), default_pieces()).first()
     assert (row.doc_id, row.row, row.pair, row.rest, row.n_a) == (1, 3, "x", "y", 2)
     assert align_tokens(nothing, default_tokenizer(), default_pieces()).count() == 0
+
+
+def test_texts_are_tokenised_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(number):
+        read.add(1)
+        return f"text number {number}"
+
+    rows = align_tokens(spark.range(20).select("id", text("id").alias("text")), default_tokenizer(), default_pieces()).collect()
+    assert len(rows) == 20 and read.value == 20
