@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from newsflow.plans import ingest, trends
 from newsflow.sources.tables import read_table
 from newsflow.streaming import dedup_stream, hot_words_stream, topic_stream
+from newsflow.streaming.first_arrivals import for_first_of_each_key
+from newsflow.streaming.runner import drain, read_topic_stream
+from topics_made_up import messages
 
 
 def _split_topic(spark, src, dest, parts=3):
@@ -43,3 +46,14 @@ def test_hot_words_stream_equals_batch_snapshot(spark, sf001, work_dir):
     batch = trends.hot_words_series(spark, sf001).collect()
     assert len(batch) == 1
     assert streamed == batch
+
+
+def test_first_arrivals_are_found_without_python_workers(spark, work_dir):
+    messages(spark, ["a", "b", "a"]).write.parquet(f"{work_dir}/topic")  # made-up values
+    found = []
+    writer = for_first_of_each_key(read_topic_stream(spark, f"{work_dir}/topic"), F.col("value"),
+                                   lambda batch, _: found.extend((r.msg_offset, r.value) for r in batch.collect()))
+    query = drain(writer, f"{work_dir}/cp")
+    assert sorted(found) == [(0, "a"), (1, "b")]
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
