@@ -25,10 +25,14 @@ from newsflow.sources.tables import read_table
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``row, doc``: each document with a number of its own, as ids may be missing or repeated.
+    """``row, doc``: each document with a number of its own, in the order of ``doc_id``, missing ids last.
 
-    Numbers follow ``doc_id``, missing ids last.
+    Ids that no two documents share are such numbers themselves.  Only where some
+    are missing or repeated are the documents sorted and stored to number them.
     """
+    unfit = docs.groupBy("doc_id").count().where(f"doc_id is null or doc_id = {2**63 - 1} or count > 1")  # the greatest number stands for a missing id
+    if unfit.isEmpty():
+        return docs.select(F.col("doc_id").alias("row"), F.struct("*").alias("doc"))
     rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_read"))
     return with_global_position(rows, [F.asc_nulls_last("doc.doc_id"), F.asc("_read")], "row").select("row", "doc")
 
@@ -75,12 +79,12 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     The mix is planned on numbers, ids and sizes; texts only move to meet their positions.
     """
     release_shuffles(spark)
-    rows = written(docs.select(F.monotonically_increasing_id().alias("read"), F.struct("*").alias("doc")), "documents-to-mix")
-    sizes = with_global_position(rows.select("read", "doc.doc_id", "doc.source", word_count("doc.text").alias("size")),
-                                 [F.asc_nulls_last("doc_id"), F.asc("read")], "row")
-    plan = plan_mix(sizes.select(F.col("row").alias("doc_id"), "source", "size"), curriculum(docs), share=1.5, max_repeats=2.0)
-    placed = plan.join(sizes.select("row", "read"), F.col("doc_id") == F.col("row")).select(F.col("read").alias("doc_id"), "positions")
-    return in_training_order(rows.withColumnRenamed("read", "doc_id"), placed, "position").select("doc.*", "position")
+    rows = numbered(docs)
+    # ids may have gaps; the mix goes by places without any
+    sizes = with_global_position(rows.select("row", "doc.source", word_count("doc.text").alias("size")), [F.asc("row")], "place")
+    plan = plan_mix(sizes.select(F.col("place").alias("doc_id"), "source", "size"), curriculum(docs), share=1.5, max_repeats=2.0)
+    placed = plan.join(sizes.select("place", "row"), F.col("doc_id") == F.col("place")).select(F.col("row").alias("doc_id"), "positions")
+    return in_training_order(rows.withColumnRenamed("row", "doc_id"), placed, "position").select("doc.*", "position")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

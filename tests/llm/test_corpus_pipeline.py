@@ -61,3 +61,17 @@ def test_one_of_equal_rows_stays(spark, documents, doc_id):
     docs = documents.where("doc_id in (1, 2, 3)").withColumn("doc_id", F.lit(doc_id).cast("long"))
     once = pipeline.one_of_each_group(spark, docs.union(docs).union(docs), "")
     assert sorted(r.text for r in once.collect()) == sorted(r.text for r in docs.collect())
+
+
+def test_texts_are_copied_only_where_ids_are_missing_or_repeated(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    spark.range(5, 45, 2).selectExpr("id as doc_id", "concat('text ', id) as text").write.parquet(path)
+    docs = spark.read.parquet(path)
+    own = pipeline.numbered(docs)
+    assert sorted(own.inputFiles()) == sorted(docs.inputFiles())
+    assert all(r.row == r.doc.doc_id for r in own.collect())
+    for odd in (docs.union(docs), docs.selectExpr("nullif(doc_id, 7) as doc_id", "text")):
+        rows = pipeline.numbered(odd).orderBy("row").collect()
+        assert [r.row for r in rows] == list(range(1, odd.count() + 1))
+        ids = [r.doc.doc_id for r in rows]
+        assert ids == sorted(ids, key=lambda i: (i is None, i))
