recommend_batch: look up, split and send each recent article once

Symptom: recommend_batch shuffled 81 MB for 0.03 GB of stored articles, and its cost grew faster than the store.
Evidence: The recent articles are both seeds and candidates. The seeds were found by shuffling the whole store with its texts (41 MB), both sides split the same texts into terms, and each article was sent once as a seed and once as a candidate for every block of articles.
Fix: Without a seed list, the recent articles serve as both. Terms are counted where an article's text lies, and two blocks meet once for both directions. Sums that single precision holds exactly are computed in it.
Effect: at 1 GB of input CPU 772 -> 512 s, shuffle 2.54 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 238 -> 240 MB; at 6 GB of input CPU 15032 -> 11014 s, shuffle 63.48 -> 31.24 GB, spill 23.89 -> 0.29 GB, read 3.15 -> 1.54 GB, longest task 115 -> 111 s, peak JVM execution memory of a task 1569 -> 994 MB; with hot keys, at 1 GB of input CPU 709 -> 496 s, shuffle 2.54 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 238 -> 240 MB.

@@ -22,7 +22,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from newsflow.functions.text import glue_paragraphs, scoring_terms
 from newsflow.schemas import RECOMMENDATION
@@ -36,6 +36,7 @@ BLOCK = 4_000
 #: Share of a block's candidates from which a term counts as common.
 _COMMON = 0.05
 _SEEDS_AT_ONCE = 128
+_SCORED = "seed_id string, article_id string, similarity double"
 
 
 def recent(store: DataFrame, as_of, days: int) -> DataFrame:
@@ -86,8 +87,11 @@ def positive_scores(seed_articles: DataFrame, candidates: DataFrame) -> DataFram
 
 
 def term_lists(articles: DataFrame) -> DataFrame:
-    """``(article_id, terms)``: every article with its scoring terms and how often it has each; the list may be empty."""
-    terms = articles.select("article_id", F.explode_outer(scoring_terms(glue_paragraphs(F.col("content")))).alias("term"))
+    """``(article_id, terms)``: every article with its scoring terms and how often it has each; the list may be empty.
+
+    The texts are dealt out by id, so that an article's terms are counted and listed where its text lies.
+    """
+    terms = articles.repartition("article_id").select("article_id", F.explode_outer(scoring_terms(glue_paragraphs(F.col("content")))).alias("term"))
     counted = terms.groupBy("article_id", "term").agg(F.count(F.lit(1)).cast("double").alias("tf"))
     entry = F.when(F.col("term").isNotNull(), F.struct("term", "tf"))
     return counted.groupBy("article_id").agg(F.collect_list(entry).alias("terms"))
@@ -107,6 +111,8 @@ def best_of_block(seeds: pa.Table, candidates: pa.Table, k: int = TOP) -> pa.Tab
     The sums over shared terms are products of matrices for the terms that many
     candidates have, and are added up entry by entry for all other terms.
     """
+    if not len(seeds) or not len(candidates):
+        return pa.table({"seed_id": pa.array([], pa.string()), "article_id": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
     candidates = candidates.sort_by("article_id")
     n, k = len(candidates), min(k, len(candidates))
     row, term, tf = _flat(candidates["terms"])
@@ -117,9 +123,11 @@ def best_of_block(seeds: pa.Table, candidates: pa.Table, k: int = TOP) -> pa.Tab
     common = held > n * _COMMON
     column = np.cumsum(common) - 1
     total, seed_total = np.bincount(row, tf ** 2, n), np.bincount(seed_row, seed_tf ** 2, len(seeds))
-    dense = np.zeros((int(common.sum()), n))
+    # the sums are whole numbers below the greatest total, and single precision holds those up to 2 ** 24 exactly
+    exact = np.float32 if max(total.max(), seed_total.max()) < 2 ** 24 else np.float64
+    dense = np.zeros((int(common.sum()), n), exact)
     dense[column[code[common[code]]], row[common[code]]] = tf[common[code]]
-    dense_held, dense_squares = (dense > 0).astype(float), dense ** 2
+    dense_held, dense_squares = (dense > 0).astype(exact), dense ** 2
     order = np.argsort(code, kind="stable")
     row, tf, first = row[order], tf[order], np.cumsum(held) - held
     found, scores = [], []
@@ -128,7 +136,7 @@ def best_of_block(seeds: pa.Table, candidates: pa.Table, k: int = TOP) -> pa.Tab
         part = slice(*np.searchsorted(seed_row, [start, start + size]))
         at, of, times = seed_row[part] - start, seed_code[part], seed_tf[part]
         wide = common[of]
-        own = np.zeros((size, len(dense)))
+        own = np.zeros((size, len(dense)), exact)
         own[at[wide], column[of[wide]]] = times[wide]
         at, of, times = at[~wide], of[~wide], times[~wide]
         sizes = held[of]
@@ -148,37 +156,66 @@ def best_of_block(seeds: pa.Table, candidates: pa.Table, k: int = TOP) -> pa.Tab
                      "similarity": np.concatenate(scores)})
 
 
-def recommend(store: DataFrame, seeds: DataFrame, as_of, days: int = 2, k: int = TOP) -> DataFrame:
+def _blocks(articles: DataFrame) -> int:
+    return -(-articles.count() // BLOCK) or 1
+
+
+def _block_of_id(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("article_id"), F.lit(blocks))
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+
+
+def recommend(store: DataFrame, seeds: DataFrame | None, as_of, days: int = 2, k: int = TOP) -> DataFrame:
     """Top-``k`` recommendations for every seed (``seeds`` has an
     ``article_id`` column) among the articles published after ``as_of -
-    days``.
+    days``.  Without ``seeds``, each of those articles is one.
 
     Seeds and candidates are dealt into blocks.  Each pair of blocks is scored
     in one group, which passes on only the ``k`` best candidates of every seed,
     so no list of scored pairs is ever stored.
     """
     ship_package(store.sparkSession)
-    seed_articles = store.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
     candidates = recent(store, as_of, days).select("article_id", "content")
-    seed_blocks, blocks = (-(-articles.count() // BLOCK) or 1 for articles in (seed_articles, candidates))
+    blocks = _blocks(candidates)
+    if seeds is None:
+        return top_k(_best_of_each_other(candidates, blocks, k), k)
+    seed_articles = store.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
+    seed_blocks = _blocks(seed_articles)
 
     def dealt(articles: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        others = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long")))
         return (term_lists(articles).select(F.col("article_id").alias("article_id"), F.col("terms").alias("terms"),
-                                            F.pmod(F.xxhash64("article_id"), F.lit(n_own)).alias(own), others.alias(other))
+                                            _block_of_id(n_own).alias(own), _every_block(n_other).alias(other))
                 .groupBy("seed_block", "block"))
 
     def best(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not len(left) or not len(right):
-            return pa.table({"seed_id": pa.array([], pa.string()), "article_id": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
         return best_of_block(left, right, k)
 
     scored = (dealt(seed_articles, "seed_block", seed_blocks, "block", blocks)
               .cogroup(dealt(candidates, "block", blocks, "seed_block", seed_blocks))
-              .applyInArrow(best, "seed_id string, article_id string, similarity double"))
+              .applyInArrow(best, _SCORED))
     return top_k(scored, k)
 
 
+def _best_of_each_other(articles: DataFrame, blocks: int, k: int) -> DataFrame:
+    """The best candidates of every article among the same articles, block by block.
+
+    Two blocks meet in one group for both directions, so an article is sent
+    once for each block, not once as a seed and again as a candidate.
+    """
+    def best(blocks_met: tuple, pair: pa.Table) -> pa.Table:
+        if blocks_met[0] == blocks_met[1]:
+            return best_of_block(pair, pair, k)
+        left, right = (pair.filter(pc.equal(pair["own"], block)) for block in blocks_met)
+        return pa.concat_tables([best_of_block(left, right, k), best_of_block(right, left, k)])
+
+    dealt = term_lists(articles).select("article_id", "terms", _block_of_id(blocks).alias("own"), _every_block(blocks).alias("other"))
+    scored = dealt.groupBy(F.least("own", "other"), F.greatest("own", "other")).applyInArrow(best, _SCORED)
+    return scored.where("seed_id is not null")  # an article without an id is only a candidate
+
+
 def candidate_pairs(seed_articles: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every (seed, recent candidate) pair, for reports that list all pairs.
     The output is as large as the pair set by definition."""

@@ -68,8 +68,7 @@ def recommend_batch(spark: SparkSession, base_dir: str, as_of=None, out_dir: str
     clustered by seed id for serving."""
     store = news_store(spark, base_dir)
     as_of = as_of or latest_date(store)
-    seeds = recommend.recent(store, as_of, RECOMMEND_DAYS).select("article_id")
-    recs = recommend.recommend(store, seeds, as_of, RECOMMEND_DAYS)
+    recs = recommend.recommend(store, None, as_of, RECOMMEND_DAYS)
     out_dir = out_dir or scratch_path(spark, "recommendations")
     (recs.repartitionByRange("seed_id").sortWithinPartitions("seed_id", "rank")
      .write.parquet(out_dir))

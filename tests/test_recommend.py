@@ -4,6 +4,7 @@ import random
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from newsflow.operators import recommend
 
@@ -103,6 +104,21 @@ def test_blocks_give_the_best_of_all_pairs(spark, monkeypatch):
     expected = recommend.top_k(recommend.pair_scores(store, store)).collect()
     found = recommend.recommend(store, store, "2020-10-20").collect()
     assert len(found) == 5 * 41 and set(found) == set(expected)
+    every = recommend.recommend(store, None, "2020-10-20").collect()
+    assert len(every) == 5 * 41 and set(every) == set(expected)
+
+
+@pytest.mark.parametrize("times", [4_000, 5_000])
+def test_very_frequent_terms_keep_exact_scores(times):
+    # made up: squares of the counts add up to just below and above what single precision holds exactly
+    entries = [{"article_id": f"a{i}", "terms": [{"term": "same", "tf": float(times + i)}, {"term": f"t{i % 2}", "tf": 3.0}]} for i in range(6)]
+    best = recommend.best_of_block(pa.Table.from_pylist(entries[:1]), pa.Table.from_pylist(entries), k=6).to_pylist()
+    for r in best:
+        n = times + int(r["article_id"][1:])
+        shared = r["article_id"] in ("a0", "a2", "a4")
+        rest = 9 if shared else recommend.C2 * 9
+        expected = (times * n + 9 * shared) / math.sqrt((times ** 2 + rest) * (n ** 2 + rest))
+        assert r["similarity"] == pytest.approx(expected, abs=1e-14)
 
 
 def test_a_block_passes_on_only_the_best(spark):
@@ -110,3 +126,30 @@ def test_a_block_passes_on_only_the_best(spark):
     table = pa.Table.from_pylist(entries)
     best = recommend.best_of_block(table, table)
     assert len(best) == 50 * 5 and set(best["article_id"].to_pylist()) == {"a0", "a1", "a10", "a11", "a12"}
+
+
+def test_terms_are_counted_where_the_text_lies(spark):
+    lists = recommend.term_lists(_store(spark, [["apple banana apple"], [], None]))
+    assert lists._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {r.article_id: sorted((e.term, e.tf) for e in r.terms) for r in lists.collect()}
+    assert found == {"a0": [("apple", 2.0), ("banana", 1.0)], "a1": [], "a2": []}
+
+
+def test_all_recent_articles_as_seeds(spark):
+    """Old articles are neither seeds nor candidates; the one without an id is only a candidate.  The rows are made up."""
+    recent = _store(spark, [["apple banana"], ["apple"], [None], None, ["Apple banana"]])
+    odd = recent.where("article_id = 'a1'").withColumn("article_id", F.lit(None).cast("string"))
+    twice = recent.where("article_id = 'a4'")
+    store = recent.unionByName(odd).unionByName(twice).unionByName(_store(spark, [["apple banana"]], "2020-10-01").withColumn("article_id", F.lit("old")))
+    seeds = recommend.recent(store, "2020-10-20", 2).select("article_id")
+    expected = recommend.recommend(store, seeds, "2020-10-20").collect()
+    found = recommend.recommend(store, None, "2020-10-20")
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected)) and len(expected) == 5 * 5
+    assert {r.article_id for r in expected} == {f"a{i}" for i in range(5)} | {None}
+
+
+def test_all_recent_articles_as_seeds_are_not_looked_up(spark, work_dir):
+    _store(spark, [["apple banana"], ["apple"]]).write.parquet(f"{work_dir}/store")
+    store = spark.read.parquet(f"{work_dir}/store")
+    plan = recommend.recommend(store, None, "2020-10-20")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
